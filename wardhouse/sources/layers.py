@@ -66,25 +66,16 @@ class Layer:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
+    def begin(self) -> "PendingPublication":
+        """Start a publication; nothing is visible until ``commit``."""
+        return PendingPublication(self)
+
     def publish(self, frames: dict[str, DataFrame]) -> Publication:
         """Write every frame to a fresh folder, then commit them as one publication."""
-        pub_id = uuid.uuid4().hex
-        paths: dict[str, str] = {}
-        counts: dict[str, int] = {}
+        pending = self.begin()
         for name, df in frames.items():
-            path = f"{self.root}/{name}/pub={pub_id}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
-            counts[name] = self.spark.read.parquet(path).count()
-        committed_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        rows = [(pub_id, committed_at, n, paths[n], counts[n]) for n in frames]
-        (
-            self.spark.createDataFrame(rows, MANIFEST_DDL)
-            .coalesce(1)
-            .write.mode("append")
-            .json(self.manifest_path)
-        )
-        return Publication(pub_id, committed_at, paths, counts)
+            pending.write(name, df)
+        return pending.commit()
 
     def latest(self) -> Publication | None:
         """The newest committed publication, or None for an empty layer."""
@@ -121,3 +112,42 @@ class Layer:
         if pub is None or name not in pub.paths:
             raise KeyError(f"{name} is not published in {self.root}")
         return self.spark.read.parquet(pub.paths[name])
+
+
+class PendingPublication:
+    """Tables written for a publication that is not yet visible to readers."""
+
+    def __init__(self, layer: Layer):
+        self.layer = layer
+        self.publication_id = uuid.uuid4().hex
+        self.paths: dict[str, str] = {}
+        self.counts: dict[str, int] = {}
+
+    def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+        """Write one table and return it read back from storage.
+
+        ``sort_by`` sorts rows within each output file (no shuffle), which
+        narrows the min/max statistics of each row group so that filters on
+        those columns skip most of the data.
+        """
+        path = f"{self.layer.root}/{name}/pub={self.publication_id}"
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("errorifexists").parquet(path)
+        stored = self.layer.spark.read.parquet(path)
+        self.paths[name] = path
+        self.counts[name] = stored.count()
+        return stored
+
+    def commit(self) -> Publication:
+        """Make every written table visible at once by appending one manifest file."""
+        committed_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        rows = [
+            (self.publication_id, committed_at, n, self.paths[n], self.counts[n]) for n in self.paths
+        ]
+        (
+            self.layer.spark.createDataFrame(rows, MANIFEST_DDL)
+            .coalesce(1)
+            .write.mode("append")
+            .json(self.layer.manifest_path)
+        )
+        return Publication(self.publication_id, committed_at, dict(self.paths), dict(self.counts))
