@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast to every task; larger
-# ones are joined by shuffle (which adaptive execution may still turn into a
-# broadcast once it has measured the materialised side).
+# Stored tables at or below this many rows are broadcast to every task; larger
+# ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input. Past the limit the frame is returned unchanged and the join
-    is planned as a shuffle join.
+    Meant for stored tables, where the count reads file metadata only. Past
+    the limit the frame is returned unchanged and the join is planned as a
+    shuffle join. Joins against frames that are still being computed carry
+    no hint: adaptive execution measures the materialised side at run time
+    and broadcasts it only when it is small.
     """
     probe = df.limit(max_rows + 1).count()
     return F.broadcast(df) if probe <= max_rows else df

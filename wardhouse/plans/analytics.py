@@ -18,7 +18,6 @@ from wardhouse.functions.time import (
     minutes_between,
     rebase,
 )
-from wardhouse.operators.joins import broadcast_if_small
 from wardhouse.operators.keys import surrogate_key
 from wardhouse.operators.sequence import count_before
 from wardhouse.operators.temporal import asof_backward, interval_join, lookback_window
@@ -161,7 +160,7 @@ def mortality_after_transfusion(
     per = given.join(stays, "hadm_id", "inner").groupBy("itemid").agg(
         F.count(F.lit(1)).alias("admissions"), F.count_if("died").alias("deaths")
     )
-    labels = broadcast_if_small(blood_products.select("itemid", "label"))
+    labels = blood_products.select("itemid", "label")
     return per.join(labels, "itemid", "inner").select(
         "itemid", "label", "admissions", "deaths",
         (F.col("deaths") / F.col("admissions")).alias("death_rate"),
@@ -228,7 +227,7 @@ def approx_top_items(inputevents: DataFrame, d_items: DataFrame, k: int = 10) ->
 
 def transfusions_by_care_unit(transfusions: DataFrame, providers: DataFrame) -> DataFrame:
     """Transfusion events, admissions and volume per admitting care unit."""
-    units = broadcast_if_small(providers.select(F.col("provider_cd").alias("provider_id"), "careunit"))
+    units = providers.select(F.col("provider_cd").alias("provider_id"), "careunit")
     return transfusions.join(units, "provider_id", "inner").groupBy("careunit").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("encounter_num").alias("admissions"),
@@ -286,7 +285,7 @@ def top_diagnoses_transfused(
     billed = diagnoses_icd.join(transfused, "hadm_id", "left_semi").select(
         "hadm_id", "icd_code", "icd_version"
     ).distinct()
-    dx = broadcast_if_small(diagnoses.select("icd_code", "icd_version", "diagnosis_cd", "diagnosis_name"))
+    dx = diagnoses.select("icd_code", "icd_version", "diagnosis_cd", "diagnosis_name")
     counted = billed.join(dx, ["icd_code", "icd_version"], "inner").groupBy(
         "diagnosis_cd", "diagnosis_name"
     ).agg(F.count(F.lit(1)).alias("admissions"))

@@ -2,9 +2,10 @@
 
 Each part is conformed to the 21-column fact schema. Dimension lookups are
 left joins from natural to surrogate key (a miss gives a NULL key and keeps
-the row) except where a part is defined by an inner match. Small dimensions
-(providers, blood items) are broadcast behind a row-count check; the date
-dimension grows with the data and is joined by shuffle.
+the row) except where a part is defined by an inner match. No join carries a
+broadcast hint: adaptive execution broadcasts the sides it measures to be
+small at run time (providers, blood items, diagnosis codes), while the date
+dimension, which grows with the data, is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.time import at_midnight
 from wardhouse.operators.conform import conform
-from wardhouse.operators.joins import broadcast_if_small
 from wardhouse.operators.temporal import latest_in_window, lookback_window
 from wardhouse.sources.schemas import FACT_DDL
 
@@ -38,7 +38,7 @@ def date_key(df: DataFrame, date_dim: DataFrame, ts, alias: str) -> DataFrame:
 
 def blood_events(inputevents: DataFrame, blood_products: DataFrame) -> DataFrame:
     """Input events of blood-product items (repeats kept)."""
-    items = broadcast_if_small(blood_products.select("itemid"))
+    items = blood_products.select("itemid")
     return inputevents.join(items, "itemid", "left_semi")
 
 
@@ -67,7 +67,7 @@ def fact_transfusions(
     measures are rounded half-up to two places.
     """
     units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit").join(
-        broadcast_if_small(providers.select("careunit", "provider_cd")), "careunit", "inner"
+        providers.select("careunit", "provider_cd"), "careunit", "inner"
     )
     events = blood_events(inputevents, blood_products).join(
         units.drop("careunit"), ["subject_id", "hadm_id"], "inner"
@@ -115,7 +115,7 @@ def fact_diagnoses(
     transfused = blood_admission_ids(inputevents, blood_products)
     if cohort == "code":
         codes = diagnoses_icd.join(transfused, "hadm_id", "left_semi").select("icd_code").distinct()
-        rows = diagnoses_icd.join(broadcast_if_small(codes), "icd_code", "left_semi")
+        rows = diagnoses_icd.join(codes, "icd_code", "left_semi")
     elif cohort == "admission":
         rows = diagnoses_icd.join(transfused, "hadm_id", "left_semi")
     else:
@@ -124,12 +124,12 @@ def fact_diagnoses(
     units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit")
     rows = rows.join(units, ["subject_id", "hadm_id"], "left")
     rows = rows.join(
-        broadcast_if_small(diagnoses.select("icd_code", "icd_version", "diagnosis_cd")),
+        diagnoses.select("icd_code", "icd_version", "diagnosis_cd"),
         ["icd_code", "icd_version"],
         "left",
     )
     rows = rows.join(
-        broadcast_if_small(providers.select("careunit", "provider_cd")), "careunit", "left"
+        providers.select("careunit", "provider_cd"), "careunit", "left"
     )
     stays = admissions.select("subject_id", "hadm_id", "admittime", "dischtime")
     rows = rows.join(stays, ["subject_id", "hadm_id"], "left")
@@ -197,7 +197,7 @@ def fact_measurements(
         raise ValueError(f"unknown provider_scope {provider_scope!r}")
     units = admit_transfers(transfers).select(*keys, "careunit").distinct()
     units = units.join(
-        broadcast_if_small(providers.select("careunit", "provider_cd")), "careunit", "left"
+        providers.select("careunit", "provider_cd"), "careunit", "left"
     ).drop("careunit")
     rows = on_date.join(units, keys, "inner")
     rows = date_key(rows, date_dim, at_midnight("chartdate"), "start_date")

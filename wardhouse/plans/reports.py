@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.time import minutes_between
-from wardhouse.operators.joins import broadcast_if_small
 from wardhouse.plans.dimensions import ITEM_PATH_PREFIX, ITEM_SOURCE
 
 DEFAULT_PRODUCT = "Packed Red Blood Cells"
@@ -99,6 +98,6 @@ def transfusion_report_all_products(
     fact: DataFrame, date_dim: DataFrame, concepts: DataFrame
 ) -> DataFrame:
     """The report's measures per (blood item concept, admission), all items at once."""
-    items = broadcast_if_small(item_concepts(concepts))
+    items = item_concepts(concepts)
     rows = _with_span(fact.join(items, "concept_cd", "inner"), date_dim, "rebased")
     return rows.groupBy("concept_cd", "name_char", "encounter_num").agg(*_measures())

@@ -129,8 +129,9 @@ def build_staging(
     pending = Layer(spark, staging_root).begin()
     model = StarModel(sources, run_ts)
     stored: dict[str, DataFrame] = {}
-    for builder in ("dim_admission", "dim_patient", "dim_date", "dim_diagnosis", "dim_provider", "dim_blood_product"):
-        stored[builder] = pending.write(STAGING_NAMES[builder], getattr(model, builder))
+    first = ("dim_admission", "dim_patient", "dim_date", "dim_diagnosis", "dim_provider", "dim_blood_product")
+    written = pending.write_all({STAGING_NAMES[b]: getattr(model, b) for b in first})
+    stored.update({b: written[STAGING_NAMES[b]] for b in first})
     model = model.with_dimensions(stored)
     stored["dim_concept"] = pending.write(STAGING_NAMES["dim_concept"], model.dim_concept)
     model = model.with_dimensions(stored)
@@ -191,18 +192,22 @@ def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str)
     """
     spark = next(iter(staging.values())).sparkSession
     pending = Layer(spark, warehouse_root).begin()
-    published: dict[str, DataFrame] = {}
+    outputs: dict[str, DataFrame] = {}
+    cached = []
     for t in STAGING_TABLES:
         if t == "observation_fact":
             continue
         df = staging[t]
         cols = df.columns
-        flagged = C.flag_primary_key(df, C.PRIMARY_KEYS[t]).withColumn(
-            C.FLAG,
-            _failed({"primary_key": F.col("__pk"), "not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}),
-        )
-        published[t] = pending.write(t, flagged.where(F.size(C.FLAG) == 0).select(*cols))
-        pending.write(QUARANTINE_PREFIX + t, flagged.where(F.size(C.FLAG) > 0).select(*cols, C.FLAG))
+        flags = {"primary_key": F.col("__pk"), "not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}
+        flagged = C.flag_primary_key(df, C.PRIMARY_KEYS[t]).withColumn(C.FLAG, _failed(flags)).persist()
+        cached.append(flagged)
+        outputs[t] = flagged.where(F.size(C.FLAG) == 0).select(*cols)
+        outputs[QUARANTINE_PREFIX + t] = flagged.where(F.size(C.FLAG) > 0).select(*cols, C.FLAG)
+    written = pending.write_all(outputs)
+    for frame in cached:
+        frame.unpersist()
+    published = {t: written[t] for t in STAGING_TABLES if t != "observation_fact"}
 
     fact = staging["observation_fact"]
     cols = fact.columns
@@ -221,8 +226,13 @@ def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str)
         .select(*cols, C.FLAG)
         .checkpoint()
     )
-    pending.write("observation_fact", flagged.where(F.size(C.FLAG) == 0).select(*cols), sort_by=["concept_cd"])
-    pending.write(QUARANTINE_PREFIX + "observation_fact", flagged.where(F.size(C.FLAG) > 0))
+    pending.write_all(
+        {
+            "observation_fact": flagged.where(F.size(C.FLAG) == 0).select(*cols),
+            QUARANTINE_PREFIX + "observation_fact": flagged.where(F.size(C.FLAG) > 0),
+        },
+        sort_by={"observation_fact": ["concept_cd"]},
+    )
     return pending.commit()
 
 

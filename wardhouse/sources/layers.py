@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -73,8 +74,7 @@ class Layer:
     def publish(self, frames: dict[str, DataFrame]) -> Publication:
         """Write every frame to a fresh folder, then commit them as one publication."""
         pending = self.begin()
-        for name, df in frames.items():
-            pending.write(name, df)
+        pending.write_all(frames)
         return pending.commit()
 
     def latest(self) -> Publication | None:
@@ -138,6 +138,20 @@ class PendingPublication:
         self.counts[name] = stored.count()
         return stored
 
+    def write_all(
+        self, frames: dict[str, DataFrame], sort_by: dict[str, list[str]] | None = None, parallel: int = 4
+    ) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; returns them read back.
+
+        Each table is its own job, so small tables no longer wait for one
+        another and the cluster stays busy; results are the same as writing
+        them one by one.
+        """
+        sort_by = sort_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            futures = {n: pool.submit(self.write, n, df, sort_by.get(n)) for n, df in frames.items()}
+            return {n: f.result() for n, f in futures.items()}
+
     def commit(self) -> Publication:
         """Make every written table visible at once by appending one manifest file."""
         committed_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
