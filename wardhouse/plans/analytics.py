@@ -376,27 +376,35 @@ def latest_measurement_per_name(admissions: DataFrame, omr: DataFrame, years: in
 def care_unit_episodes(transfers: DataFrame) -> DataFrame:
     """Runs of consecutive 'admit'/'transfer' rows in the same unit, per admission.
 
-    A row starts an episode when its unit differs (NULL-safe) from the
-    previous row's. Episode numbers are a running count of starts, computed
-    in two levels (per day, then per admission).
+    Rows are ordered by intime, then transfer_id; copies of one transfer that
+    differ in other columns are ordered by outtime (a known outtime last) and
+    unit, so the result is deterministic. A row starts an episode when its
+    unit differs (NULL-safe) from the previous row's. Episode numbers are a
+    running count of starts, computed in two levels (per day, then per
+    admission).
     """
     moves = (
         transfers.where(F.col("hadm_id").isNotNull() & F.col("eventtype").isin("admit", "transfer"))
         .select("hadm_id", "transfer_id", "careunit", "intime", "outtime")
         .distinct()
     )
-    w = Window.partitionBy("hadm_id").orderBy("intime", "transfer_id")
+    order = [
+        F.col("intime"), F.col("transfer_id"), F.col("outtime").asc_nulls_first(), F.col("careunit").asc_nulls_first(),
+    ]
+    w = Window.partitionBy("hadm_id").orderBy(*order)
     has_prev = F.lag("transfer_id").over(w).isNotNull()
     same_unit = F.lag("careunit").over(w).eqNullSafe(F.col("careunit"))
     flagged = moves.withColumn("__start", ~(has_prev & same_unit))
-    numbered = count_before(
-        flagged, ["hadm_id"], "intime", F.col("__start"), [F.col("intime"), F.col("transfer_id")], "episode_no"
+    numbered = count_before(flagged, ["hadm_id"], "intime", F.col("__start"), order, "episode_no")
+    rank = F.struct(
+        "intime", "transfer_id",
+        F.coalesce(F.col("outtime"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+        F.coalesce(F.col("careunit"), F.lit("")),
     )
-    order = F.struct("intime", "transfer_id")
     return numbered.groupBy("hadm_id", "episode_no").agg(
-        F.min_by("careunit", order).alias("careunit"),
+        F.min_by("careunit", rank).alias("careunit"),
         F.min("intime").alias("start_time"),
-        F.max_by("outtime", order).alias("end_time"),
+        F.max_by("outtime", rank).alias("end_time"),
         F.count(F.lit(1)).alias("movements"),
     ).select("hadm_id", F.col("episode_no").cast("int"), "careunit", "start_time", "end_time", "movements")
 

@@ -5,11 +5,14 @@ WITH moves AS (
 ), marked AS (
     SELECT *, CASE WHEN lag(transfer_id) OVER w IS NULL OR lag(careunit) OVER w IS DISTINCT FROM careunit
                    THEN 1 ELSE 0 END AS st
-    FROM moves WINDOW w AS (PARTITION BY hadm_id ORDER BY intime, transfer_id)
+    FROM moves WINDOW w AS (PARTITION BY hadm_id ORDER BY intime, transfer_id, outtime NULLS FIRST, careunit NULLS FIRST)
 ), numbered AS (
-    SELECT *, sum(st) OVER (PARTITION BY hadm_id ORDER BY intime, transfer_id ROWS UNBOUNDED PRECEDING) AS ep
+    SELECT *, sum(st) OVER (PARTITION BY hadm_id ORDER BY intime, transfer_id, outtime NULLS FIRST, careunit NULLS FIRST ROWS UNBOUNDED PRECEDING) AS ep
     FROM marked
 )
-SELECT hadm_id, CAST(ep AS INTEGER) AS episode_no, arg_min(careunit, (intime, transfer_id)) AS careunit,
-       min(intime) AS start_time, arg_max(outtime, (intime, transfer_id)) AS end_time, count(*) AS movements
+SELECT hadm_id, CAST(ep AS INTEGER) AS episode_no,
+       arg_min_null(careunit, (intime, transfer_id, coalesce(outtime, TIMESTAMP '0001-01-01'), coalesce(careunit, ''))) AS careunit,
+       min(intime) AS start_time,
+       arg_max_null(outtime, (intime, transfer_id, coalesce(outtime, TIMESTAMP '0001-01-01'), coalesce(careunit, ''))) AS end_time,
+       count(*) AS movements
 FROM numbered GROUP BY 1, 2
