@@ -112,15 +112,37 @@ def fact_diagnoses(
     repeated per admitting transfer of its admission, or kept once with a
     NULL provider when there is none.
     """
+    rows = diagnosis_cohort(diagnoses_icd, inputevents, blood_products, cohort)
+    return diagnosis_facts(rows, transfers, admissions, diagnoses, providers, date_dim, run_ts)
+
+
+def cohort_codes(diagnoses_icd: DataFrame, inputevents: DataFrame, blood_products: DataFrame) -> DataFrame:
+    """Distinct ICD codes (any version) billed in an admission with a blood-product event."""
     transfused = blood_admission_ids(inputevents, blood_products)
+    return diagnoses_icd.join(transfused, "hadm_id", "left_semi").select("icd_code").distinct()
+
+
+def diagnosis_cohort(
+    diagnoses_icd: DataFrame, inputevents: DataFrame, blood_products: DataFrame, cohort: str = "code"
+) -> DataFrame:
+    """Diagnosis rows of the transfusion cohort (see :func:`fact_diagnoses`)."""
     if cohort == "code":
-        codes = diagnoses_icd.join(transfused, "hadm_id", "left_semi").select("icd_code").distinct()
-        rows = diagnoses_icd.join(codes, "icd_code", "left_semi")
-    elif cohort == "admission":
-        rows = diagnoses_icd.join(transfused, "hadm_id", "left_semi")
-    else:
-        raise ValueError(f"unknown cohort {cohort!r}")
+        return diagnoses_icd.join(cohort_codes(diagnoses_icd, inputevents, blood_products), "icd_code", "left_semi")
+    if cohort == "admission":
+        return diagnoses_icd.join(blood_admission_ids(inputevents, blood_products), "hadm_id", "left_semi")
+    raise ValueError(f"unknown cohort {cohort!r}")
+
 
+def diagnosis_facts(
+    rows: DataFrame,
+    transfers: DataFrame,
+    admissions: DataFrame,
+    diagnoses: DataFrame,
+    providers: DataFrame,
+    date_dim: DataFrame,
+    run_ts: datetime,
+) -> DataFrame:
+    """Diagnosis rows as facts: once per admitting transfer (or once with no provider)."""
     units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit")
     rows = rows.join(units, ["subject_id", "hadm_id"], "left")
     rows = rows.join(
