@@ -51,3 +51,46 @@ def count_before(
         .withColumn(name, F.col("__before") + F.col("__run"))
         .drop("__day", "__w", "__before", "__run")
     )
+
+
+def neighbour(
+    df: DataFrame,
+    key: list[str],
+    ts: str,
+    order: list[Column],
+    values: list[str],
+    prefix: str,
+    direction: str = "next",
+) -> DataFrame:
+    """Add ``<prefix><value>`` columns: the values of the next (or previous) row of the key.
+
+    Rows are ordered ascending by the ``order`` expressions (which must start
+    with ``ts`` and break all ties; NULLs sort first, rows with a NULL ``ts``
+    before all others). The neighbour is looked up within (key, day)
+    slices with ``lead``/``lag``; a row at the edge of its slice takes the
+    first (or last) row of the nearest non-empty day, found with a window
+    over a per-(key, day) table. No window ever holds more than one day of
+    one key or one row per day of one key.
+    """
+    if direction not in ("next", "previous"):
+        raise ValueError(f"unknown direction {direction!r}")
+    day = "__nb_day"
+    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(v) for v in values])
+    rows = df.withColumn(day, F.to_date(F.col(ts))).withColumn("__nb_row", packed)
+    within = Window.partitionBy(*key, day).orderBy(*order)
+    shift = F.lead if direction == "next" else F.lag
+    rows = rows.withColumn("__nb_in", shift("__nb_row").over(within))
+    edge = F.min("__nb_row") if direction == "next" else F.max("__nb_row")
+    days = rows.groupBy(*key, day).agg(edge.alias("__nb_edge"))
+    across = Window.partitionBy(*key).orderBy(F.col(day).asc_nulls_first())
+    days = days.select(
+        *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(key)],
+        F.col(day).alias("__nb_d"),
+        shift("__nb_edge").over(across).alias("__nb_carry"),
+    )
+    cond = F.col(day).eqNullSafe(F.col("__nb_d"))
+    for i, k in enumerate(key):
+        cond = cond & (F.col(k) == F.col(f"__nb_k{i}"))
+    joined = rows.join(days, cond, "inner")
+    chosen = F.coalesce(F.col("__nb_in"), F.col("__nb_carry"))
+    return joined.select(*df.columns, *[chosen.getField(v).alias(f"{prefix}{v}") for v in values])

@@ -19,7 +19,7 @@ from wardhouse.functions.time import (
     rebase,
 )
 from wardhouse.operators.keys import surrogate_key
-from wardhouse.operators.sequence import count_before
+from wardhouse.operators.sequence import count_before, neighbour
 from wardhouse.operators.temporal import asof_backward, interval_join, lookback_window
 from wardhouse.plans.dimensions import provider_units
 from wardhouse.plans.facts import LOOKBACK_YEARS, blood_events
@@ -309,14 +309,18 @@ def length_of_stay_summary(admissions: DataFrame) -> DataFrame:
 
 
 def readmissions_30d(admissions: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Each admission with the patient's next admission and whether it came within ``days``."""
-    w = Window.partitionBy("subject_id").orderBy(F.col("admittime").asc_nulls_first(), "hadm_id")
-    nxt = admissions.select(
-        "hadm_id", "subject_id", "dischtime",
-        F.lead("hadm_id").over(w).alias("next_hadm_id"),
-        F.lead("admittime").over(w).alias("__next_admit"),
-    )
-    gap = days_between("dischtime", "__next_admit")
+    """Each admission with the patient's next admission and whether it came within ``days``.
+
+    Admissions are ordered by admittime (NULLs first), then hadm_id; the next
+    one is found in two levels (same day, else the nearest later day), so a
+    patient with very many admissions never sits in one window.
+    """
+    order = [F.col("admittime"), F.col("hadm_id")]
+    nxt = neighbour(
+        admissions.select("hadm_id", "subject_id", "admittime", "dischtime"),
+        ["subject_id"], "admittime", order, ["hadm_id", "admittime"], "next_",
+    )
+    gap = days_between("dischtime", "next_admittime")
     return nxt.select(
         "hadm_id", "subject_id", "next_hadm_id",
         gap.alias("days_to_next"),
@@ -388,13 +392,11 @@ def care_unit_episodes(transfers: DataFrame) -> DataFrame:
         .select("hadm_id", "transfer_id", "careunit", "intime", "outtime")
         .distinct()
     )
-    order = [
-        F.col("intime"), F.col("transfer_id"), F.col("outtime").asc_nulls_first(), F.col("careunit").asc_nulls_first(),
-    ]
-    w = Window.partitionBy("hadm_id").orderBy(*order)
-    has_prev = F.lag("transfer_id").over(w).isNotNull()
-    same_unit = F.lag("careunit").over(w).eqNullSafe(F.col("careunit"))
-    flagged = moves.withColumn("__start", ~(has_prev & same_unit))
+    order = [F.col("intime"), F.col("transfer_id"), F.col("outtime"), F.col("careunit")]
+    prev = neighbour(moves, ["hadm_id"], "intime", order, ["transfer_id", "careunit"], "prev_", "previous")
+    has_prev = F.col("prev_transfer_id").isNotNull()
+    same_unit = F.col("prev_careunit").eqNullSafe(F.col("careunit"))
+    flagged = prev.withColumn("__start", ~(has_prev & same_unit))
     numbered = count_before(flagged, ["hadm_id"], "intime", F.col("__start"), order, "episode_no")
     rank = F.struct(
         "intime", "transfer_id",
