@@ -253,10 +253,18 @@ def transfused_patient_profile(transfusions: DataFrame, patients_dim: DataFrame)
     )
 
 
-def approx_distinct_patients_per_concept(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per concept (HyperLogLog++, ~1% standard error)."""
+def approx_distinct_patients_per_concept(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct patients per concept from mergeable HLL sketches.
+
+    Each task builds a small sketch per concept and sketches merge across
+    tasks, so no (concept, patient) pair is shuffled. The sketch counts
+    exactly while a group is small and keeps a relative standard error of
+    about 1.04 / sqrt(2 ** lg_config_k) (0.8% at the default) beyond that.
+    """
     return fact.groupBy("concept_cd").agg(
-        F.approx_count_distinct("patient_num", rsd).alias("patients")
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("patient_num", lg_config_k)), F.lit(0)
+        ).alias("patients")
     )
 
 
