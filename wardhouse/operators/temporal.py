@@ -1,18 +1,18 @@
 """Interval, look-back and as-of joins expressed with built-in joins.
 
-Spark has no native range or as-of join. Both are written as an equi-join on
-the entity key plus a residual time predicate, which plans as a sort-merge
-(or broadcast) join with a filter; adaptive execution splits a hot key on the
+Spark has no native range or as-of join. A range join is an equi-join on the
+entity key plus a residual time predicate, which plans as a sort-merge (or
+broadcast) join with a filter; adaptive execution splits a hot key on the
 large side. Where only the latest match matters, the candidate side is first
-reduced to distinct (key, time) points, so a key with many rows per instant
-does not multiply the join.
+reduced to distinct (key, time) points. The as-of lookup forms no candidate
+pairs at all: it carries the last known history row forward in time order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.time import at_midnight, years_before
@@ -80,24 +80,36 @@ def asof_backward(
 ) -> DataFrame:
     """Backward as-of lookup: the latest history row at or before each event time.
 
-    Events are reduced to distinct (key, time) probes before joining, so the
-    join fans out per distinct instant rather than per event row; the choice
-    among candidates is an aggregate (``max_by``) that combines map-side.
-    ``tie_break`` orders candidates sharing the latest history time (larger
-    wins); ``payload`` names the history columns returned. Probes with no
-    candidate get NULL payload. The result has the event columns plus
-    ``payload``.
+    Linear in the input, with no candidate pairs: history is reduced to the
+    best row per (key, instant) (``tie_break`` orders rows sharing an
+    instant, larger wins), merged with the distinct event probes in time
+    order (history before probes at equal times), and each probe takes the
+    last history row seen so far. That running value is computed in two
+    levels - within (key, day) slices, and across days from a per-(key, day)
+    table carrying each day's last history row - so no window holds more
+    than one day of one key or one row per day of one key. Probes with no
+    history get NULL payload. The result has the event columns plus
+    ``payload``. ``event_ts`` and ``history_ts`` must have the same type.
     """
-    probes = events.select(*on, event_ts).distinct()
-    hist = history.select(
-        *on,
-        F.col(history_ts).alias("__h_ts"),
-        F.struct(F.col(history_ts), *tie_break).alias("__h_rank"),
-        F.struct(*[F.col(p) for p in payload]).alias("__h_payload"),
+    on = list(on)
+    best = history.groupBy(*on, F.col(history_ts).alias("__t")).agg(
+        F.max_by(F.struct(*[F.col(p) for p in payload]), F.struct(*tie_break)).alias("__h")
     )
-    candidates = probes.join(hist, list(on), "inner").where(F.col("__h_ts") <= F.col(event_ts))
-    chosen = candidates.groupBy(*on, event_ts).agg(
-        F.max_by("__h_payload", "__h_rank").alias("__h_payload")
+    probes = events.select(*on, F.col(event_ts).alias("__t")).distinct()
+    merged = best.withColumn("__kind", F.lit(0)).unionByName(
+        probes.withColumn("__kind", F.lit(1)).withColumn("__h", F.lit(None).cast(best.schema["__h"].dataType))
+    ).withColumn("__day", F.to_date("__t"))
+    in_day = Window.partitionBy(*on, "__day").orderBy("__t", "__kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    merged = merged.withColumn("__seen", F.last("__h", ignorenulls=True).over(in_day))
+    days = merged.groupBy(*on, "__day").agg(F.max_by("__h", F.when(F.col("__kind") == 0, F.col("__t"))).alias("__last"))
+    earlier = Window.partitionBy(*on).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*on, "__day", F.last("__last", ignorenulls=True).over(earlier).alias("__carry"))
+    chosen = (
+        merged.where(F.col("__kind") == 1)
+        .join(days, [*on, "__day"], "inner")
+        .select(*on, F.col("__t").alias(event_ts), F.coalesce("__seen", "__carry").alias("__h"))
     )
     out = events.join(chosen, [*on, event_ts], "left")
-    return out.select(*events.columns, *[F.col(f"__h_payload.{p}").alias(p) for p in payload])
+    return out.select(*events.columns, *[F.col(f"__h.{p}").alias(p) for p in payload])
