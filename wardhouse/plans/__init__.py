@@ -11,5 +11,5 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL stating the result of query ``name``."""
+    """The SQL statement of the result of query ``name``."""
     return resources.files("wardhouse.plans").joinpath("sql", f"{name}.sql").read_text()
