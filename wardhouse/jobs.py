@@ -367,6 +367,14 @@ def top_diagnoses_transfused(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def diagnosis_cooccurrence_transfused(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty diagnosis pairs found together in the most transfused admissions."""
+    m = model(spark, source_dir)
+    return A.diagnosis_cooccurrence_transfused(
+        m.src["inputevents"], m.dim_blood_product, m.src["diagnoses_icd"], m.dim_diagnosis
+    )
+
+
 def length_of_stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length-of-stay statistics in hours per admission type."""
     return A.length_of_stay_summary(load_sources(spark, source_dir)["admissions"])

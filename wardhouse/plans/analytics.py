@@ -18,6 +18,7 @@ from wardhouse.functions.time import (
     minutes_between,
     rebase,
 )
+from wardhouse.operators.itemsets import top_pairs
 from wardhouse.operators.keys import surrogate_key
 from wardhouse.operators.sequence import count_before, neighbour
 from wardhouse.operators.temporal import asof_backward, interval_join, lookback_window
@@ -30,6 +31,7 @@ WEIGHT_NAME = "Weight (Lbs)"
 WEIGHT_KG_RANGE = (20, 400)
 READMISSION_DAYS = 30
 TOP_DIAGNOSES = 20
+TOP_DIAGNOSIS_PAIRS = 50
 
 # --- blood-product events -----------------------------------------------------
 
@@ -302,6 +304,29 @@ def top_diagnoses_transfused(
     return top.select(rank.alias("rank"), "diagnosis_cd", "diagnosis_name", "admissions")
 
 
+def diagnosis_cooccurrence_transfused(
+    inputevents: DataFrame, blood_products: DataFrame, diagnoses_icd: DataFrame, diagnoses: DataFrame,
+    k: int = TOP_DIAGNOSIS_PAIRS,
+) -> DataFrame:
+    """The ``k`` pairs of dictionary diagnoses found together in the most transfused admissions.
+
+    Counted exactly by ``top_pairs``, which forms pairs only among diagnoses
+    frequent enough to reach the top ``k``.
+    """
+    transfused = blood_events(inputevents, blood_products).select("hadm_id").distinct()
+    billed = diagnoses_icd.join(transfused, "hadm_id", "left_semi").select("hadm_id", "icd_code", "icd_version")
+    held = billed.join(
+        diagnoses.select("icd_code", "icd_version", "diagnosis_cd"), ["icd_code", "icd_version"], "inner"
+    )
+    top = top_pairs(held, "hadm_id", "diagnosis_cd", k)
+    return top.select(
+        "rank",
+        F.col("item_a").alias("diagnosis_a"),
+        F.col("item_b").alias("diagnosis_b"),
+        F.col("baskets").alias("admissions"),
+    )
+
+
 def length_of_stay_summary(admissions: DataFrame) -> DataFrame:
     """Admissions and length-of-stay statistics in hours per admission type."""
     los = F.when(

@@ -29,12 +29,12 @@ MANIFEST_DDL = (
 )
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for ``purpose`` under the session's checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by every executor.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location
-    every executor can reach. A local session with none set gets a new
-    private temporary folder; a cluster session with none set is an error.
+    Read from ``spark.checkpoint.dir`` or the context. A local session with
+    none set gets a new private temporary folder; a cluster session with
+    none set is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -45,7 +45,12 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="wardhouse-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/wardhouse/{purpose}-{uuid.uuid4().hex}"
+    return base
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for ``purpose`` under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/wardhouse/{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
