@@ -146,6 +146,14 @@ def transfusion_report_all_products(spark: SparkSession, source_dir: str) -> Dat
     return R.transfusion_report_all_products(m.fact_observation, m.dim_date, m.dim_concept)
 
 
+def transfusion_report_by_unit_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Packed red blood cell transfusions per admitting care unit and rebased month."""
+    m = model(spark, source_dir)
+    return R.transfusion_report_by_unit_and_month(
+        m.fact_observation, m.dim_date, m.dim_concept, m.dim_provider
+    )
+
+
 def concept_lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """The single concept named 'Packed Red Blood Cells'; fails when ambiguous."""
     return R.concept_lookup_by_name(model(spark, source_dir).dim_concept)

@@ -101,3 +101,26 @@ def transfusion_report_all_products(
     items = item_concepts(concepts)
     rows = _with_span(fact.join(items, "concept_cd", "inner"), date_dim, "rebased")
     return rows.groupBy("concept_cd", "name_char", "encounter_num").agg(*_measures())
+
+
+def transfusion_report_by_unit_and_month(
+    fact: DataFrame,
+    date_dim: DataFrame,
+    concepts: DataFrame,
+    providers: DataFrame,
+    name: str = DEFAULT_PRODUCT,
+) -> DataFrame:
+    """The report's measures per admitting care unit and month of the rebased start.
+
+    Sizes blood stock per unit and season: transfusions, distinct
+    admissions, volume and hours, over the same facts as the per-admission
+    report (a fact counts once per admitting unit of its admission).
+    """
+    code = concept_code(concepts, name)
+    units = providers.select(F.col("provider_cd").alias("provider_id"), "careunit")
+    rows = _with_span(fact.where(F.col("concept_cd") == code), date_dim, "rebased").join(
+        units, "provider_id", "inner"
+    )
+    return rows.groupBy(
+        "careunit", F.year("__start").alias("year"), F.month("__start").alias("month")
+    ).agg(F.count_distinct("encounter_num").alias("admissions"), *_measures())
