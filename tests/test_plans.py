@@ -23,7 +23,7 @@ PLANNED = [
     "transfusion_report", "transfusion_report_all_products", "check_foreign_keys", "care_unit_at_infusion",
     "weight_at_transfusion", "overlapping_infusions", "care_unit_episodes", "icu_blood_use_per_stay",
     "latest_measurement_per_name", "surrogate_key_infusions", "source_profile", "orphan_references",
-    "diagnosis_cooccurrence_transfused", "transfusion_report_by_unit_and_month",
+    "diagnosis_cooccurrence_transfused", "transfusion_report_by_unit_and_month", "time_to_first_transfusion",
 ]
 
 

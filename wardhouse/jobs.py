@@ -349,6 +349,12 @@ def late_recorded_infusions(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.late_recorded_infusions(load_sources(spark, source_dir)["inputevents"])
 
 
+def time_to_first_transfusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from admission to the first blood product, per transfused admission."""
+    m = model(spark, source_dir)
+    return A.time_to_first_transfusion(m.src["inputevents"], m.dim_blood_product, m.src["admissions"])
+
+
 def transfusions_by_care_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfusion events, admissions and volume per admitting care unit."""
     m = model(spark, source_dir)

@@ -195,6 +195,34 @@ def icu_blood_use_per_stay(
     )
 
 
+def time_to_first_transfusion(
+    inputevents: DataFrame, blood_products: DataFrame, admissions: DataFrame
+) -> DataFrame:
+    """Per transfused admission: hours from admission to the first blood product.
+
+    How soon blood is given after arrival shows emergency use. The first
+    start is a per-admission minimum that combines map-side; the admission
+    time is the earliest one recorded for the admission. Admissions with no
+    admission row keep NULL times; a negative interval is a transfusion
+    charted before the admission time.
+    """
+    first = (
+        blood_events(inputevents, blood_products)
+        .where(F.col("hadm_id").isNotNull())
+        .groupBy("hadm_id", "subject_id")
+        .agg(F.min("starttime").alias("first_transfusion"), F.count(F.lit(1)).alias("blood_events"))
+    )
+    admitted = admissions.groupBy("hadm_id").agg(F.min("admittime").alias("admittime"))
+    return first.join(admitted, "hadm_id", "left").select(
+        "hadm_id",
+        "subject_id",
+        "admittime",
+        "first_transfusion",
+        "blood_events",
+        hours_between("admittime", "first_transfusion").alias("hours_to_first_transfusion"),
+    )
+
+
 def late_recorded_infusions(inputevents: DataFrame) -> DataFrame:
     """Distribution of the delay from end of infusion to storage time."""
     lag_h = hours_between("endtime", "storetime")
