@@ -83,7 +83,7 @@ def top_pairs(
         .checkpoint()
     )
     support = held.groupBy(item).agg(F.count(F.lit(1)).alias("__n"))
-    items_total = support.count()
+    items_total = None
     wanted = first_candidates
     while True:
         threshold = (
@@ -94,10 +94,12 @@ def top_pairs(
             break
         candidates = support.where(F.col("__n") >= threshold).select(item)
         counted = pair_support(held.join(candidates, item, "left_semi"), basket, item)
-        if wanted >= items_total:
-            break
         if counted.where(F.col("baskets") >= threshold).limit(k).count() >= k:
             break
+        if items_total is None:
+            items_total = support.count()
+        if wanted >= items_total:
+            break
         wanted *= growth
     order = [F.col("baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
     top = counted.orderBy(*order).limit(k)
