@@ -1,0 +1,18 @@
+"""Intermediate results kept in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardhouse.sources.layers import scratch_location
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder and read back.
+
+    Cuts the lineage, so later steps neither repeat the work nor depend on an
+    executor staying alive, and gives the planner the true size.
+    """
+    path = scratch_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
