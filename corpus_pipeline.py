@@ -19,16 +19,14 @@ from wardhouse.llm.storage import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds more likely bad than good."""
-    statistics = stored(quality.document_statistics(docs), "statistics")
-    model = quality.fit_quality(statistics, read(spark, source_dir, "labels"))
-    bad = quality.quality_scores(statistics, model).where("score < 0.5").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return quality.keep_good(docs, quality.fit_quality(quality.document_statistics(docs), read(spark, source_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its runs of five words."""
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Any share of the documents may be copies, so the list is never sent to every task.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add the pieces of each text and the text they decode to."""
-    model = pieces.load_pieces()
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode(docs, pieces.load_pieces(), decoded_col="decoded")
 
 
 STAGES = [

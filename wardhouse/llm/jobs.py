@@ -35,9 +35,8 @@ def part_of(doc_id: str, parts: int) -> Column:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pieces of every document and the text they decode to."""
-    model = pieces.load_pieces()
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
-    coded = pieces.decode(pieces.encode(docs, model), model)
+    coded = pieces.encode(docs, pieces.load_pieces(), decoded_col="decoded")
     return coded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
 
 

@@ -20,9 +20,9 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 # A word for a mark that a text itself holds; no other word starts like this.
 _OWN_MARK = f"\0{MARK}"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 _LONG_WORD = 48
-_TEXTS = 512
+_TEXTS = 256
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -242,13 +242,16 @@ def load_pieces(path: str | None = None) -> PieceModel:
         return PieceModel.load(f.read())
 
 
-def encode(docs: DataFrame, model: PieceModel, *, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, *, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+) -> DataFrame:
     """``docs`` with ``ids_col``: the pieces of each whole text.
 
-    A null text has null, an empty text no pieces. All rows and columns are kept;
-    a column that already has the name is replaced.
+    With ``decoded_col`` the text that the pieces decode to is added in the same
+    pass. A null text has null, an empty text no pieces. All rows and columns are
+    kept; columns that already have the new names are replaced.
     """
-    docs = docs.drop(ids_col)
+    docs = docs.drop(ids_col, *[decoded_col] * bool(decoded_col))
     at = docs.columns.index(text_col)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,9 +263,17 @@ def encode(docs: DataFrame, model: PieceModel, *, text_col: str = "text", ids_co
                 values, sizes = encoder.encode([t or "" for t in texts.to_pylist()])
                 offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
                 ids = pa.ListArray.from_arrays(offsets, pa.array(values), mask=pa.array(texts.is_null().to_pylist()))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, ids_col])
+                new = {ids_col: ids}
+                if decoded_col:
+                    new[decoded_col] = _decoded(model, ids)
+                yield pa.RecordBatch.from_arrays([*part.columns, *new.values()], [*part.schema.names, *new])
 
-    return docs.mapInArrow(rows, StructType([*docs.schema, StructField(ids_col, ArrayType(IntegerType()))]))
+    added = [StructField(ids_col, ArrayType(IntegerType()))] + [StructField(decoded_col, StringType())] * bool(decoded_col)
+    return docs.mapInArrow(rows, StructType([*docs.schema, *added]))
+
+
+def _decoded(model: PieceModel, ids: pa.ListArray) -> pa.Array:
+    return pa.array([model.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
 
 
 def decode(docs: DataFrame, model: PieceModel, *, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -272,7 +283,6 @@ def decode(docs: DataFrame, model: PieceModel, *, ids_col: str = "token_ids", te
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [model.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(model, batch.column(at))], [*batch.schema.names, text_col])
 
     return docs.mapInArrow(rows, StructType([*docs.schema, StructField(text_col, StringType())]))

@@ -138,3 +138,15 @@ def quality_scores(statistics: DataFrame, model: QuadraticDiscriminant) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
 
     return statistics.mapInArrow(rows, f"doc_id {statistics.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: QuadraticDiscriminant, *, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``least`` or more."""
+    at = docs.columns.index(text_col)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([text_statistics(t.as_py() or b"") for t in batch.column(at).cast(pa.binary())]).reshape(-1, len(STATISTICS))
+            yield batch.filter(pa.array(model.score(x) >= least))
+
+    return docs.mapInArrow(rows, docs.schema)
