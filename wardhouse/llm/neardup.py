@@ -122,7 +122,8 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle_words: int, similarit
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(compared, "doc_id", "left_semi").mapInArrow(full_sets, "node long, hashes binary"), "shingles")
+    # Any share of the texts may have candidates, so the list is never sent to every task.
+    sets = stored(texts.join(compared.hint("merge"), "doc_id", "left_semi").mapInArrow(full_sets, "node long, hashes binary"), "shingles")
     return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("right")), "b")
