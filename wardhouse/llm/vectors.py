@@ -2,11 +2,11 @@
 
 Distinct vectors are assigned to coarse lists, and what is left of each after
 its list's centre is held as one short code per subspace. A vector looks up
-its neighbours in every list that can hold one: by the triangle inequality a
-list is skipped only if the border to it is further away than the distance the
-wanted cosine allows. Inside a list, table lookups give the distance to each
-coded vector; it is compared exactly if that distance, less the error of the
-code, is small enough. No link is lost to the quantisation.
+its neighbours in every list whose border a neighbour can be expected to cross:
+the part of a random step of the allowed length that points to that list seldom
+exceeds a few standard deviations. Inside a list, table lookups give the
+distance to each coded vector; it is compared exactly if that distance, less
+the error of the code, is small enough, so the codes themselves lose no link.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from wardhouse.llm.storage import stored
 
 SAMPLE_ROWS = 16_384
 CELL_ROWS = 2048
+# Standard deviations of a random step towards another list that are searched.
+DEVIATIONS = 3.0
 SUBSPACES, CODES = 8, 64
 
 
@@ -133,13 +135,13 @@ def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_r
     """(node, links, root): links found for a node in one cell, and one link that spans them."""
     reach = float(np.sqrt(2 - 2 * cosine))
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(sample_rows).select("vector").toArrow()
-    index = ProductIndex.fit(_unit(sample.column("vector").combine_chunks()), int(np.clip(count**0.5 / 4, 1, 1024)))
+    index = ProductIndex.fit(_unit(sample.column("vector").combine_chunks()), int(np.clip(count**0.5 / 2, 1, 1024)))
 
     def place(batches):
         for batch in batches:
             x = _unit(batch.column("vector"))
             at, codes, error = index.encode(x)
-            near = index.probes(x, reach)
+            near = index.probes(x, reach * min(1.0, DEVIATIONS / width**0.5))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("node"), batch.column("copies"), pa.array([r.tobytes() for r in x], pa.binary()), pa.array(at, pa.int32()),
