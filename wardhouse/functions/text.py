@@ -14,4 +14,4 @@ def fold_text(c: Column | str) -> Column:
     the same value while ``' Medicine'`` does not.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(col), " +$", "")
+    return F.rtrim(F.lower(col))

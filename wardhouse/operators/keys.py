@@ -35,21 +35,23 @@ _BUCKET = "__key_bucket"
 _COPIES = "__key_copies"
 _LEAD = "__key_lead"
 
+MIN_RANGES = 256
+
 
 def sortable_number(df: DataFrame, name: str) -> Column:
     """A double that never decreases as ``name`` increases (for range cuts only).
 
-    Times map to whole minutes since 1970 (no time zone involved), dates to
-    days, strings to their first seven UTF-8 bytes read as a big-endian
+    Times map to seconds since 1970 with their fraction (no time zone involved),
+    dates to days, strings to their first seven UTF-8 bytes read as a big-endian
     number, which follows the code-point order Spark compares strings in.
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        num = (c - epoch).cast("interval minute").cast("bigint")
+        num = (c - epoch).cast("interval second").cast("decimal(20,6)")
     elif isinstance(dtype, TimestampType):
-        num = F.unix_seconds(c)
+        num = F.unix_micros(c)
     elif isinstance(dtype, DateType):
         num = F.unix_date(c)
     elif isinstance(dtype, StringType):
@@ -67,7 +69,8 @@ def surrogate_key(
     order: Sequence[str],
     name: str,
     *,
-    buckets: int = 256,
+    buckets: int | None = None,
+    rows_per_range: int = 1_000_000,
     relative_error: float = 1e-3,
     copies: bool = False,
     start: int = 1,
@@ -79,9 +82,10 @@ def surrogate_key(
     With ``copies=True`` exact duplicate rows are counted once in the shuffle
     and each copy still receives its own key.
 
-    The only values brought to the driver are at most ``buckets - 1`` range
-    boundaries; the per-range counts are a table of at most ``buckets`` rows,
-    broadcast back by proven size.
+    Unless ``buckets`` fixes it, the number of ranges grows with the input: one
+    for each ``rows_per_range`` rows, at least ``MIN_RANGES``. Only the range
+    boundaries are brought to the driver; the per-range counts are a table of
+    one row per range, broadcast back by that proven size.
     """
     order = list(order)
     data_cols = df.columns
@@ -94,7 +98,7 @@ def surrogate_key(
         base = df.withColumn(_COPIES, F.lit(1).cast("bigint"))
 
     base = base.withColumn(_LEAD, sortable_number(df, order[0]))
-    splits = _range_cuts(base, buckets, relative_error)
+    splits = _range_cuts(base, buckets, rows_per_range, relative_error)
     if len(splits) > 2:
         cut = Bucketizer(splits=splits, inputCol=_LEAD, outputCol=_BUCKET)
         base = cut.transform(base).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
@@ -133,13 +137,19 @@ def surrogate_key(
     return keyed.select(F.col(name).cast("bigint").alias(name), *data_cols)
 
 
-def _range_cuts(df: DataFrame, buckets: int, relative_error: float) -> list[float]:
+def _range_cuts(df: DataFrame, buckets: int | None, rows_per_range: int, relative_error: float) -> list[float]:
     """Strictly increasing Bucketizer splits from approximate quantiles."""
-    if buckets <= 1:
+
+    def quantiles(ranges: int):
+        probs = [i / ranges for i in range(1, ranges)]
+        accuracy = max(10 * ranges, int(1 / relative_error))
+        return df.agg(F.percentile_approx(_LEAD, probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
+
+    if buckets is not None and buckets <= 1:
         return [float("-inf"), float("inf")]
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(1, int(1 / relative_error))
-    row = df.agg(F.percentile_approx(_LEAD, probs, accuracy).alias("q")).first()
+    row = quantiles(buckets or MIN_RANGES)
+    if buckets is None and (wanted := -(-row["n"] // rows_per_range)) > MIN_RANGES:
+        row = quantiles(wanted)
     points = sorted({float(v) for v in (row["q"] or []) if v is not None})
     points = [p for p in points if p not in (float("inf"), float("-inf"))]
     return [float("-inf"), *points, float("inf")]

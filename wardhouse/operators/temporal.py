@@ -59,14 +59,15 @@ def latest_in_window(
     """For each span, the latest point time of its key within ``[lo, hi]``.
 
     Returns ``span_id`` columns plus ``latest_<point_time>``. Spans with no
-    point in their window are left out. Points are first reduced to distinct
-    (key, time) pairs: only the time matters for the maximum, so rows tied on
-    a time cost one row in the join and every row on the latest time can be
-    recovered with an equi-join on (key, latest time).
+    point in their window are left out. The last point up to ``hi`` is looked
+    up without forming pairs and kept if it is not before ``lo``. Every row on
+    the latest time can be recovered with an equi-join on (key, latest time).
     """
-    instants = points.select(*on, point_time).distinct()
-    paired = interval_join(spans, instants, on, as_timestamp(F.col(point_time)), lo, hi)
-    return paired.groupBy(*span_id).agg(F.max(point_time).alias(f"latest_{point_time}"))
+    instants = points.select(*on, point_time, as_timestamp(F.col(point_time)).alias("__at")).distinct()
+    ends = spans.withColumns({"__lo": lo, "__end": hi})
+    found = asof_backward(ends, instants, on, "__end", "__at", [F.col(point_time)], [point_time])
+    inside = found.where(as_timestamp(F.col(point_time)) >= F.col("__lo"))
+    return inside.groupBy(*span_id).agg(F.max(point_time).alias(f"latest_{point_time}"))
 
 
 def asof_backward(

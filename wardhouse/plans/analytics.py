@@ -244,11 +244,14 @@ def late_recorded_infusions(inputevents: DataFrame) -> DataFrame:
 def approx_top_items(inputevents: DataFrame, d_items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent infusion items with their row counts.
 
+    Items below a thousandth of all rows are left out, even if fewer than ``k`` remain.
+
     Counts per item are exact: a grouping by item combines map-side and
     leaves one row per item, so the top-k needs no sketch.
     """
     counts = inputevents.groupBy("itemid").agg(F.count(F.lit(1)).alias("rows"))
-    top = counts.orderBy(F.col("rows").desc(), F.col("itemid").asc()).limit(k)
+    total = counts.agg(F.sum("rows")).scalar()
+    top = counts.where(F.col("rows") * 1000 >= total).orderBy(F.col("rows").desc(), F.col("itemid").asc()).limit(k)
     return top.join(d_items.select("itemid", "label"), "itemid", "left").select("itemid", "label", "rows")
 
 
@@ -429,13 +432,23 @@ def latest_in_window_counts(admissions: DataFrame, omr: DataFrame, years: int =
 
 
 def latest_measurement_per_name(admissions: DataFrame, omr: DataFrame, years: int = LOOKBACK_YEARS) -> DataFrame:
-    """Per admission and name, the latest value in the look-back (highest seq_num on the date)."""
-    paired = interval_join_measurements(admissions, omr, years)
-    order = F.struct("chartdate", "seq_num")
-    picked = paired.groupBy("hadm_id", "result_name").agg(
-        F.max_by(F.struct("chartdate", "seq_num", "result_value"), order).alias("__v")
+    """Per admission and name, the latest value in the look-back (highest seq_num on the date).
+
+    Each admission meets the names of its patient, not their results: the last
+    result up to discharge is carried forward and kept if it is not too old.
+    """
+    lo, hi = lookback_window("admittime", "dischtime", years)
+    stays = admissions.select("hadm_id", "subject_id", lo.alias("__lo"), hi.alias("__end"))
+    asked = stays.join(omr.select("subject_id", "result_name").distinct(), "subject_id")
+    results = omr.select("subject_id", "result_name", "chartdate", "seq_num", "result_value", at_midnight("chartdate").alias("__at"))
+    found = asof_backward(
+        asked, results, ["subject_id", "result_name"], "__end", "__at", [F.col("seq_num")], ["chartdate", "seq_num", "result_value"]
+    )
+    return (
+        found.where(at_midnight("chartdate") >= F.col("__lo"))
+        .select("hadm_id", "result_name", "chartdate", "seq_num", "result_value")
+        .dropDuplicates(["hadm_id", "result_name"])
     )
-    return picked.select("hadm_id", "result_name", "__v.chartdate", "__v.seq_num", "__v.result_value")
 
 
 def care_unit_episodes(transfers: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardhouse.plans import checks as C
 from wardhouse.plans import reports as R
 from wardhouse.plans.model import STAGING_NAMES, StarModel
-from wardhouse.sources.layers import Layer, Publication
+from wardhouse.sources.layers import Layer, Publication, checkpoint_dir
 from wardhouse.sources.schemas import (
     FACT_DDL,
     SOURCE_DDL,
@@ -211,6 +211,7 @@ def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str)
 
     fact = staging["observation_fact"]
     cols = fact.columns
+    checkpoint_dir(fact.sparkSession)
     flagged = (
         C.flag_foreign_keys(fact, published)
         .withColumn(

@@ -32,8 +32,7 @@ def read_declared(spark: SparkSession, path: str, ddl: str, name: str = "") -> D
 
     Every declared column must exist in the stored schema. A column stored
     with the declared type, or a narrower one of the same kind, is read as is
-    (widened); any other type is cast with ANSI semantics, so a value that
-    does not fit its declared type fails the job instead of becoming NULL.
+    (widened); any other type fails the job, so no value is cut to fit.
     Only the stored footer is inspected on the driver; rows are never
     touched there.
     """
@@ -48,10 +47,8 @@ def read_declared(spark: SparkSession, path: str, ddl: str, name: str = "") -> D
         have = stored_types[col]
         if have == type_ or (have, type_) in _WIDENINGS:
             projected.append(F.col(col).cast(type_).alias(col) if have != type_ else F.col(col))
-        elif have.startswith("timestamp") != type_.startswith("timestamp") and type_ != "string":
-            raise SchemaMismatch(f"{name or path}: column {col} is {have}, declared {type_}")
         else:
-            projected.append(F.col(col).cast(type_).alias(col))
+            raise SchemaMismatch(f"{name or path}: column {col} is {have}, declared {type_}")
     return stored.select(*projected)
 
 

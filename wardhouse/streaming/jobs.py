@@ -36,7 +36,7 @@ from wardhouse.sources.schemas import FACT_DDL, SOURCE_DDL
 RESULT = "result"
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of rows arriving as Parquet files in ``folder``, with ``table``'s declared schema.
 
     A file whose columns do not fit the declared types fails the batch
