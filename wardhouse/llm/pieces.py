@@ -268,8 +268,8 @@ def encode(
                     new[decoded_col] = _decoded(model, ids)
                 yield pa.RecordBatch.from_arrays([*part.columns, *new.values()], [*part.schema.names, *new])
 
-    added = [StructField(ids_col, ArrayType(IntegerType()))] + [StructField(decoded_col, StringType())] * bool(decoded_col)
-    return docs.mapInArrow(rows, StructType([*docs.schema, *added]))
+    schema = StructType([*docs.schema, StructField(ids_col, ArrayType(IntegerType()))])
+    return docs.mapInArrow(rows, schema.add(decoded_col, StringType()) if decoded_col else schema)
 
 
 def _decoded(model: PieceModel, ids: pa.ListArray) -> pa.Array:
