@@ -20,7 +20,7 @@ the source tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.sources.layers import checkpoint_dir
@@ -29,32 +29,21 @@ FIRST_CANDIDATES = 64
 GROWTH = 4
 
 
-def _pairs_of(items: Column) -> Column:
-    """Every (a, b) with a before b in the sorted array ``items`` (size >= 2)."""
-    n = F.size(items)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice(items, i + 1, n - i),
-                lambda b: F.struct(F.get(items, i - 1).alias("a"), b.alias("b")),
-            ),
-        )
-    )
-
-
 def pair_support(held: DataFrame, basket: str, item: str) -> DataFrame:
     """Baskets holding each pair of items, from distinct (basket, item) rows.
 
-    Returns ``item_a``, ``item_b`` (``item_a < item_b``) and ``baskets``.
+    Returns ``item_a``, ``item_b`` (``item_a < item_b``) and ``baskets``. The
+    first item of a pair becomes a row before the second does, so a row never
+    holds more than the items of its basket.
     """
     lists = (
         held.groupBy(basket)
         .agg(F.array_sort(F.collect_list(item)).alias("__items"))
         .where(F.size("__items") >= 2)
     )
-    pairs = lists.select(F.explode(_pairs_of(F.col("__items"))).alias("__p"))
-    return pairs.groupBy(F.col("__p.a").alias("item_a"), F.col("__p.b").alias("item_b")).agg(
+    firsts = lists.select("__items", F.posexplode("__items").alias("__i", "item_a"))
+    later = F.slice("__items", F.col("__i") + 2, F.size("__items"))
+    return firsts.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("baskets")
     )
 

@@ -14,45 +14,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_before(
-    points: DataFrame,
-    key: list[str],
-    ts: str,
-    counted: Column,
-    order: list[Column],
-    name: str,
+def running_counts(
+    points: DataFrame, key: list[str], ts: str, counted: dict[str, Column], order: list[Column]
 ) -> DataFrame:
-    """Add ``name``: how many ``counted`` rows of the same key precede each row.
+    """Add a column per entry of ``counted``: the sum of its values up to and including each row.
 
-    Rows are ordered by ``order`` (which must start with ``ts``); a row is
-    preceded by the rows before it in that order and by itself if it is
-    counted. Callers place ties so that the inequality they need (strict or
-    not) comes out of the order.
+    Rows of the same key are ordered by ``order`` (which must start with
+    ``ts``; a NULL ``ts`` comes first). A condition counts 1 where it holds, a
+    number counts as itself. Callers place ties so that the inequality they
+    need (strict or not) comes out of the order.
     """
-    day = F.to_date(F.col(ts))
-    weighted = points.withColumn("__day", day).withColumn("__w", counted.cast("bigint"))
-    daily = weighted.groupBy(*key, "__day").agg(F.sum("__w").alias("__n"))
-    earlier = daily.select(
-        *key,
-        "__day",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.partitionBy(*key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__before"),
+    rows = points.withColumns(
+        {"__day": F.to_date(F.col(ts))} | {f"__w_{n}": c.cast("bigint") for n, c in counted.items()}
     )
-    within = Window.partitionBy(*key, "__day").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    daily = rows.groupBy(*key, "__day").agg(*[F.sum(f"__w_{n}").alias(f"__d_{n}") for n in counted])
+    past = Window.partitionBy(*key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = daily.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)],
+        F.col("__day").alias("__on"),
+        *[F.coalesce(F.sum(f"__d_{n}").over(past), F.lit(0)).alias(f"__b_{n}") for n in counted],
     )
-    running = weighted.withColumn("__run", F.sum("__w").over(within))
-    return (
-        running.join(earlier, [*key, "__day"], "inner")
-        .withColumn(name, F.col("__before") + F.col("__run"))
-        .drop("__day", "__w", "__before", "__run")
+    within = Window.partitionBy(*key, "__day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.withColumns({f"__r_{n}": F.sum(f"__w_{n}").over(within) for n in counted})
+    same_day = F.col("__day").eqNullSafe(F.col("__on"))
+    for i, k in enumerate(key):
+        same_day = same_day & (F.col(k) == F.col(f"__k{i}"))
+    return running.join(earlier, same_day, "inner").select(
+        *points.columns, *[(F.col(f"__b_{n}") + F.col(f"__r_{n}")).alias(n) for n in counted]
     )
 
 
+def count_before(
+    points: DataFrame, key: list[str], ts: str, counted: Column, order: list[Column], name: str
+) -> DataFrame:
+    """Add ``name``: how many ``counted`` rows of the key precede each row, itself included if counted."""
+    return running_counts(points, key, ts, {name: counted}, order)
+
+
 def neighbour(
     df: DataFrame,
     key: list[str],

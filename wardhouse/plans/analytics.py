@@ -20,16 +20,18 @@ from wardhouse.functions.time import (
 )
 from wardhouse.operators.itemsets import top_pairs
 from wardhouse.operators.keys import surrogate_key
-from wardhouse.operators.sequence import count_before, neighbour
+from wardhouse.operators.sequence import count_before, neighbour, running_counts
 from wardhouse.operators.temporal import asof_backward, interval_join, lookback_window
 from wardhouse.plans.dimensions import provider_units
 from wardhouse.plans.facts import LOOKBACK_YEARS, blood_events
+from wardhouse.plans.reports import DEFAULT_PRODUCT
 
 # The measurement name that records body weight in pounds, matched exactly.
 WEIGHT_NAME = "Weight (Lbs)"
 # Plausible body weight in kilograms; values outside are ignored.
 WEIGHT_KG_RANGE = (20, 400)
 READMISSION_DAYS = 30
+PEAK_HOURS = 24
 TOP_DIAGNOSES = 20
 TOP_DIAGNOSIS_PAIRS = 50
 
@@ -83,45 +85,41 @@ def blood_volume_per_kg(inputevents: DataFrame, blood_products: DataFrame) -> Da
 def overlapping_infusions(inputevents: DataFrame, blood_products: DataFrame) -> DataFrame:
     """Pairs of blood-product events of one admission whose intervals overlap.
 
-    Pairs are counted, never formed: for each event a, the number of other
-    events b with b.start < a.end and b.end > a.start equals
-    (#starts before a.end) - (#ends at or before a.start), corrected for
-    zero-length events and for a itself. Both counts are ordered counts
-    within the admission, computed in two levels (per day, then per
-    admission), so a long stay with many events never sits in one task.
+    Pairs are counted, never formed: an event overlaps those that start before
+    its end, less those that end by its start, less itself. Both counts run
+    over one list of start and end points per admission. At the same moment
+    ends come first and starts last; an event without length is one point
+    between them, which starts and ends at once and so cancels itself out.
     Each overlapping pair is seen from both ends, so pairs are half the sum.
     """
-    ev = (
+    events = (
         blood_events(inputevents, blood_products)
         .select("hadm_id", "orderid", F.col("starttime").alias("s"), F.col("endtime").alias("e"))
         .distinct()
         .where(F.col("e") >= F.col("s"))
     )
-    key = ["hadm_id"]
-    starts = ev.select(*key, "orderid", F.col("s").alias("t"), F.lit(1).alias("tie"), F.lit(True).alias("c"))
-    at_end = ev.select(*key, "orderid", F.col("e").alias("t"), F.lit(0).alias("tie"), F.lit(False).alias("c"))
-    started = count_before(
-        starts.unionByName(at_end), key, "t", F.col("c"), [F.col("t"), F.col("tie"), F.col("orderid")], "n"
-    ).where(~F.col("c")).select(*key, "orderid", F.col("n").alias("started_before_end"))
-    ends = ev.select(*key, "orderid", F.col("e").alias("t"), F.lit(0).alias("tie"), F.lit(True).alias("c"))
-    at_start = ev.select(*key, "orderid", F.col("s").alias("t"), F.lit(1).alias("tie"), F.lit(False).alias("c"))
-    ended = count_before(
-        ends.unionByName(at_start), key, "t", F.col("c"), [F.col("t"), F.col("tie"), F.col("orderid")], "n"
-    ).where(~F.col("c")).select(*key, "orderid", F.col("n").alias("ended_by_start"))
-    zero = ev.where(F.col("s") == F.col("e"))
-    zero_at = zero.groupBy(*key, "s").agg(F.count(F.lit(1)).alias("zero_here"))
-    per_event = (
-        ev.join(started, [*key, "orderid"]).join(ended, [*key, "orderid"])
-        .join(zero_at, [*key, "s"], "left")
-        .withColumn(
-            "overlaps",
-            F.col("started_before_end") - F.col("ended_by_start")
-            + F.when(F.col("s") == F.col("e"), F.coalesce(F.col("zero_here"), F.lit(0))).otherwise(0)
-            - F.when(F.col("s") < F.col("e"), 1).otherwise(0),
-        )
+    end, instant, start = 0, 1, 2
+
+    def point(t: str, place: int):
+        return F.struct(F.col(t).alias("t"), F.lit(place).alias("place"))
+
+    both = F.when(F.col("s") == F.col("e"), F.array(point("s", instant))).otherwise(
+        F.array(point("e", end), point("s", start))
+    )
+    points = events.select("*", F.explode(both).alias("p")).select("hadm_id", "orderid", "s", "e", "p.*")
+    place = F.col("place")
+    counted = running_counts(
+        points, ["hadm_id"], "t", {"started": place >= instant, "ended": place <= instant},
+        [F.col("t"), place, F.col("orderid")],
     )
+    overlaps = (
+        F.sum(F.when(place <= instant, F.col("started")).otherwise(0))
+        - F.sum(F.when(place >= instant, F.col("ended")).otherwise(0))
+        - F.count_if(place == end)
+    )
+    per_event = counted.groupBy("hadm_id", "orderid", "s", "e").agg(overlaps.alias("overlaps"))
     return (
-        per_event.groupBy(*key)
+        per_event.groupBy("hadm_id")
         .agg(
             (F.sum("overlaps") / 2).cast("bigint").alias("overlapping_pairs"),
             F.count_if(F.col("overlaps") > 0).alias("events_involved"),
@@ -130,6 +128,42 @@ def overlapping_infusions(inputevents: DataFrame, blood_products: DataFrame) ->
     )
 
 
+def transfusion_peak(
+    inputevents: DataFrame, blood_products: DataFrame, name: str = DEFAULT_PRODUCT, hours: int = PEAK_HOURS
+) -> DataFrame:
+    """Per admission, the ``hours`` with the most transfusions of the product named ``name``.
+
+    Many units within a day mark a massive transfusion. A window begins at an
+    event and leaves out its own end; the earliest of equal windows is
+    returned. What a window holds is the difference of two running counts, so
+    neither pairs of events nor a whole admission meet in one task. Copies of
+    a row count once; events without an admission or a start are left out.
+    """
+    given = (
+        blood_events(inputevents, blood_products.where(F.col("label") == name))
+        .where(F.col("hadm_id").isNotNull() & F.col("starttime").isNotNull())
+        .distinct()
+        .groupBy("hadm_id", "starttime")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("totalamount").alias("ml"))
+    )
+    span = F.make_dt_interval(hours=F.lit(hours))
+    opening = given.select("hadm_id", "starttime", F.col("starttime").alias("t"), F.lit(1).alias("opens"), "n")
+    closing = given.select("hadm_id", "starttime", (F.col("starttime") + span).alias("t"), F.lit(0).alias("opens"), F.lit(0).alias("n"))
+    counted = count_before(
+        opening.unionByName(closing), ["hadm_id"], "t", F.col("n"), [F.col("t"), F.col("opens")], "so_far"
+    )
+    held = F.sum(F.when(F.col("opens") == 0, F.col("so_far")).otherwise(F.col("n") - F.col("so_far")))
+    windows = counted.groupBy("hadm_id", "starttime").agg(held.alias("events"))
+    peaks = windows.groupBy("hadm_id").agg(
+        F.max("events").alias("peak_events"),
+        F.min(F.struct((-F.col("events")).alias("fewest"), F.col("starttime").alias("at")))["at"].alias("peak_start"),
+    )
+    inside = (F.col("starttime") >= F.col("peak_start")) & (F.col("starttime") < F.col("peak_start") + span)
+    return given.join(peaks, "hadm_id").where(inside).groupBy("hadm_id", "peak_events", "peak_start").agg(
+        F.sum("ml").alias("peak_ml")
+    )
+
+
 def weight_at_transfusion(
     inputevents: DataFrame, blood_products: DataFrame, omr: DataFrame
 ) -> DataFrame:
@@ -393,19 +427,72 @@ def readmissions_30d(admissions: DataFrame, days: int = READMISSION_DAYS) -> Dat
 
 
 def hospital_census_by_day(admissions: DataFrame) -> DataFrame:
-    """Patients in house, admitted and discharged per calendar day (original clock)."""
+    """Patients in house, admitted and discharged per calendar day (original clock).
+
+    A stay adds one on its first day and takes it away after its last, so a
+    long stay costs as little as a short one. The running sum has one row per
+    date with a change; the covered dates between two changes are filled in.
+    """
     stays = (
-        admissions.where(F.col("dischtime") >= F.col("admittime"))
-        .select("hadm_id", F.to_date("admittime").alias("a"), F.to_date("dischtime").alias("d"))
+        admissions.where((F.col("dischtime") >= F.col("admittime")) & F.col("hadm_id").isNotNull())
+        .select("hadm_id", F.to_date("admittime").alias("first"), F.to_date("dischtime").alias("last"))
         .distinct()
     )
-    days = stays.select(
-        "hadm_id", "a", "d", F.explode(F.sequence("a", "d", F.expr("INTERVAL 1 DAY"))).alias("day")
+
+    def change(day, step: int, admitted: int, discharged: int):
+        values = {"step": step, "admitted": admitted, "discharged": discharged}
+        return F.struct(day.alias("day"), *[F.lit(v).alias(n) for n, v in values.items()])
+
+    changes = F.array(
+        change(F.col("first"), 1, 1, 0), change(F.col("last"), 0, 0, 1), change(F.date_add("last", 1), -1, 0, 0)
+    )
+    names = ("step", "admitted", "discharged")
+    daily = stays.select(F.inline(changes)).groupBy("day").agg(*[F.sum(n).alias(n) for n in names])
+    by_day = Window.orderBy("day")
+    levels = daily.select(
+        "*", F.sum("step").over(by_day).alias("in_house"), F.lead("day").over(by_day).alias("next_change")
+    ).where(F.col("in_house") > 0)
+    covered = levels.select("*", F.explode(F.sequence("day", F.date_sub("next_change", 1))).alias("date"))
+    changed = F.col("date") == F.col("day")
+    return covered.select(
+        F.col("date").alias("day"),
+        "in_house",
+        F.when(changed, F.col("admitted")).otherwise(0).alias("admitted"),
+        F.when(changed, F.col("discharged")).otherwise(0).alias("discharged"),
     )
-    return days.groupBy("day").agg(
-        F.count_distinct("hadm_id").alias("in_house"),
-        F.count_distinct(F.when(F.col("day") == F.col("a"), F.col("hadm_id"))).alias("admitted"),
-        F.count_distinct(F.when(F.col("day") == F.col("d"), F.col("hadm_id"))).alias("discharged"),
+
+
+def admission_research_table(
+    patients: DataFrame, admissions: DataFrame, icustays: DataFrame, inputevents: DataFrame,
+    blood_products: DataFrame, diagnoses_icd: DataFrame,
+) -> DataFrame:
+    """One wide row per admission: patient, stay, intensive care, diagnoses, blood given, outcome.
+
+    Every part is reduced to one row per admission before it is joined, so no
+    part repeats another. Copies of an infusion row count once; stays without
+    an end add no hours; an admission of an unknown patient keeps its row.
+    """
+    people = patients.groupBy("subject_id").agg(F.min(F.struct("gender", "anchor_age")).alias("person"))
+    intensive = icustays.groupBy("hadm_id").agg(F.sum(hours_between("intime", "outtime")).alias("icu_hours"))
+    billed = diagnoses_icd.select("hadm_id", "icd_code", "icd_version").distinct().groupBy("hadm_id").agg(
+        F.count(F.lit(1)).alias("diagnoses")
+    )
+    blood = blood_events(inputevents, blood_products).distinct().groupBy("hadm_id").agg(
+        F.count(F.lit(1)).alias("blood_events"),
+        F.count_distinct("itemid").alias("blood_products"),
+        F.sum("totalamount").alias("blood_ml"),
+    )
+    rows = admissions.join(people, "subject_id", "left")
+    for part in (intensive, billed, blood):
+        rows = rows.join(part, "hadm_id", "left")
+    return rows.select(
+        "hadm_id", "subject_id", "admission_type", "person.gender", "person.anchor_age",
+        hours_between("admittime", "dischtime").alias("stay_hours"),
+        *[
+            F.coalesce(F.col(c), F.lit(0)).alias(c)
+            for c in ("icu_hours", "diagnoses", "blood_events", "blood_products", "blood_ml")
+        ],
+        F.col("deathtime").isNotNull().alias("died"),
     )
 
 

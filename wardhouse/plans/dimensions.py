@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType
 from wardhouse.functions.time import at_midnight, fold_leap_day, rebase
 from wardhouse.operators.conform import conform
 from wardhouse.operators.keys import surrogate_key
+from wardhouse.operators.sequence import count_before, neighbour
 from wardhouse.sources.schemas import CONCEPT_DDL
 
 # Time columns whose distinct values make up the date dimension, per table.
@@ -29,6 +30,9 @@ INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "omr": ("chartdate",),
 }
 
+# Attributes of a patient that an admission records.
+PATIENT_ATTRIBUTES = ("ethnicity", "insurance", "language", "marital_status")
+
 # Order categories mark an item as a blood product when, lower-cased, they
 # contain this word.
 BLOOD_WORD = "blood"
@@ -118,11 +122,6 @@ def extend_dim_date(existing: DataFrame, instants: DataFrame) -> DataFrame:
     return existing.select(*DATE_COLUMNS).unionByName(added)
 
 
-def date_role(date_dim: DataFrame, role: str) -> DataFrame:
-    """The date dimension under a role: every column prefixed with ``<role>_``."""
-    return date_dim.select(*[F.col(c).alias(f"{role}_{c}") for c in date_dim.columns])
-
-
 def dim_admission(admissions: DataFrame) -> DataFrame:
     """Admission ids, raw times and locations, one row per admission row."""
     return admissions.select(
@@ -172,13 +171,43 @@ def dim_patient(patients: DataFrame, admissions: DataFrame) -> DataFrame:
         admissions,
         "subject_id",
         admission_order(),
-        ["ethnicity", "insurance", "language", "marital_status"],
+        list(PATIENT_ATTRIBUTES),
     )
     return patients.select(
         "subject_id", "gender", "anchor_age", "anchor_year", "anchor_year_group"
     ).join(first, "subject_id", "inner")
 
 
+def dim_patient_history(patients: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Patient attributes over time: one row per run of admissions that agree on all of them.
+
+    Covers the patients of :func:`dim_patient`, whose attributes are those of
+    version 1. A version applies from the admission that brought it up to the
+    next version; values that return later start a new one. Runs are found by
+    looking one admission back and counting the changes.
+    """
+    rows = admissions.join(patients.select("subject_id"), "subject_id", "left_semi").select(
+        "subject_id", "hadm_id", "admittime", *PATIENT_ATTRIBUTES, F.lit(True).alias("seen")
+    )
+    order = [F.col(c) for c in ("admittime", "hadm_id", *PATIENT_ATTRIBUTES)]
+    looked = neighbour(rows, ["subject_id"], "admittime", order, ["seen", *PATIENT_ATTRIBUTES], "last_", "previous")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"last_{c}")) for c in PATIENT_ATTRIBUTES])
+    changes = looked.withColumn("changed", F.col("last_seen").isNull() | ~same)
+    numbered = count_before(
+        changes, ["subject_id"], "admittime", F.col("changed"), [*order, ~F.col("changed")], "version_no"
+    )
+    versions = numbered.groupBy("subject_id", "version_no", *PATIENT_ATTRIBUTES).agg(
+        F.min(F.struct("admittime"))["admittime"].alias("valid_from"), F.count(F.lit(1)).alias("admissions")
+    )
+    dated = neighbour(
+        versions, ["subject_id"], "valid_from", [F.col("valid_from"), F.col("version_no")], ["version_no", "valid_from"], "next_"
+    )
+    return dated.select(
+        "subject_id", F.col("version_no").cast("int"), *PATIENT_ATTRIBUTES, "valid_from",
+        F.col("next_valid_from").alias("valid_to"), F.col("next_version_no").isNull().alias("is_current"), "admissions",
+    )
+
+
 def admission_date_roles(admissions: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Admit, discharge and death date keys of each admission.
 
