@@ -1,6 +1,6 @@
 """Reusable DataFrame operators for dimensional modelling."""
 
-from wardhouse.operators.conform import conform, with_audit
+from wardhouse.operators.conform import conform
 from wardhouse.operators.integrity import (
     DomainRule,
     check_domain,
@@ -9,7 +9,7 @@ from wardhouse.operators.integrity import (
     check_primary_key,
     row_breaks,
 )
-from wardhouse.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup_key
+from wardhouse.operators.joins import BROADCAST_BYTE_LIMIT, broadcast_if_small
 from wardhouse.operators.keys import surrogate_key
 from wardhouse.operators.temporal import (
     asof_backward,
@@ -19,7 +19,7 @@ from wardhouse.operators.temporal import (
 )
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
+    "BROADCAST_BYTE_LIMIT",
     "DomainRule",
     "asof_backward",
     "broadcast_if_small",
@@ -31,8 +31,6 @@ __all__ = [
     "interval_join",
     "latest_in_window",
     "lookback_window",
-    "lookup_key",
     "row_breaks",
     "surrogate_key",
-    "with_audit",
 ]

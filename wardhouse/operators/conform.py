@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +27,3 @@ def conform(df: DataFrame, ddl: str, defaults: dict[str, Column] | None = None)
             expr = F.lit(None)
         out.append(expr.cast(type_).alias(name))
     return df.select(*out)
-
-
-def with_audit(
-    df: DataFrame,
-    run_ts: datetime,
-    *,
-    sourcesystem_cd: str | None = None,
-    upload_id: int | None = None,
-) -> DataFrame:
-    """Stamp the load time and origin of a warehouse row.
-
-    ``update_date`` is ``run_ts`` (taken once per run, so every table of a
-    load carries the same value); ``download_date`` and ``import_date`` are
-    NULL.
-    """
-    return df.withColumns(
-        {
-            "update_date": F.lit(run_ts).cast("timestamp"),
-            "download_date": F.lit(None).cast("timestamp"),
-            "import_date": F.lit(None).cast("timestamp"),
-            "sourcesystem_cd": F.lit(sourcesystem_cd).cast("string"),
-            "upload_id": F.lit(upload_id).cast("int"),
-        }
-    )

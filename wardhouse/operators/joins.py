@@ -1,51 +1,21 @@
-"""Join helpers: size-checked broadcasts and dimension lookups."""
+"""Broadcasts that are checked for size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stored tables at or below this many rows are broadcast to every task; larger
-# ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
-
-    Meant for stored tables, where the count reads file metadata only. Past
-    the limit the frame is returned unchanged and the join is planned as a
-    shuffle join. Joins against frames that are still being computed carry
-    no hint: adaptive execution measures the materialised side at run time
-    and broadcasts it only when it is small.
-    """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
+# Tables whose rows take at most this many bytes as text are sent to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def lookup_key(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[tuple[Column | str, str]],
-    key: str,
-    alias: str,
-    *,
-    how: str = "left",
-) -> DataFrame:
-    """Resolve natural values of ``fact`` to the surrogate ``key`` of ``dim``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast only if its rows take at most ``max_bytes``.
 
-    ``on`` pairs a fact column (or expression) with a dimension column. The
-    looked-up key is added as ``alias``. With ``how='left'`` a miss gives a
-    NULL key and keeps the fact row; NULL values never match.
+    Meant for stored tables, since their rows are read once to measure them.
+    Past the limit the frame is returned unchanged and the join is planned as
+    a shuffle join. Frames that are still being computed need no hint:
+    adaptive execution broadcasts a side that turns out small.
     """
-    right_cols = [d for _, d in on]
-    d = dim.select(*[F.col(c).alias(f"__lk_{alias}_{c}") for c in right_cols], F.col(key).alias(alias))
-    cond = None
-    for f_col, d_col in on:
-        left = F.col(f_col) if isinstance(f_col, str) else f_col
-        term = left == F.col(f"__lk_{alias}_{d_col}")
-        cond = term if cond is None else cond & term
-    joined = fact.join(d, cond, how)
-    return joined.drop(*[f"__lk_{alias}_{c}" for c in right_cols])
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

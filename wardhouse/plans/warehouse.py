@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from wardhouse.plans import checks as C
 from wardhouse.plans import reports as R
 from wardhouse.plans.model import STAGING_NAMES, StarModel
-from wardhouse.sources.layers import Layer, Publication, checkpoint_dir
+from wardhouse.plans.sql_access import register_views
+from wardhouse.sources.layers import Layer, Publication, at_once
 from wardhouse.sources.schemas import (
     FACT_DDL,
     SOURCE_DDL,
@@ -192,48 +193,21 @@ def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str)
     """
     spark = next(iter(staging.values())).sparkSession
     pending = Layer(spark, warehouse_root).begin()
-    outputs: dict[str, DataFrame] = {}
-    cached = []
-    for t in STAGING_TABLES:
-        if t == "observation_fact":
-            continue
-        df = staging[t]
-        cols = df.columns
-        flags = {"primary_key": F.col("__pk"), "not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}
-        flagged = C.flag_primary_key(df, C.PRIMARY_KEYS[t]).withColumn(C.FLAG, _failed(flags)).persist()
-        cached.append(flagged)
-        outputs[t] = flagged.where(F.size(C.FLAG) == 0).select(*cols)
-        outputs[QUARANTINE_PREFIX + t] = flagged.where(F.size(C.FLAG) > 0).select(*cols, C.FLAG)
-    written = pending.write_all(outputs)
-    for frame in cached:
-        frame.unpersist()
-    published = {t: written[t] for t in STAGING_TABLES if t != "observation_fact"}
-
-    fact = staging["observation_fact"]
-    cols = fact.columns
-    checkpoint_dir(fact.sparkSession)
-    flagged = (
-        C.flag_foreign_keys(fact, published)
-        .withColumn(
-            C.FLAG,
-            _failed(
-                {
-                    "foreign_key": F.col("__fk"),
-                    "not_null": C.not_null_breaks("observation_fact"),
-                    "domain": C.domain_breaks("observation_fact"),
-                }
-            ),
-        )
-        .select(*cols, C.FLAG)
-        .checkpoint()
-    )
-    pending.write_all(
+
+    def split(t: str, flagged: DataFrame, flags: dict[str, F.Column], sort_by: list[str] | None = None) -> DataFrame:
+        columns = staging[t].columns
+        flags = flags | {"not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}
+        checked = flagged.select(*columns, _failed(flags).alias(C.FLAG))
+        return pending.write_split(t, QUARANTINE_PREFIX + t, checked, F.size(C.FLAG) == 0, columns, sort_by)
+
+    published = at_once(
         {
-            "observation_fact": flagged.where(F.size(C.FLAG) == 0).select(*cols),
-            QUARANTINE_PREFIX + "observation_fact": flagged.where(F.size(C.FLAG) > 0),
-        },
-        sort_by={"observation_fact": ["concept_cd"]},
+            t: partial(split, t, C.flag_primary_key(staging[t], key), {"primary_key": F.col("__pk")})
+            for t, key in C.PRIMARY_KEYS.items()
+        }
     )
+    fact = C.flag_foreign_keys(staging["observation_fact"], published)
+    split("observation_fact", fact, {"foreign_key": F.col("__fk")}, sort_by=["concept_cd"])
     return pending.commit()
 
 
@@ -254,13 +228,16 @@ def full_load(
     """Ingest, stage and publish with quarantine, in that order; returns the warehouse publication.
 
     Any failure stops the load before later steps, so nothing new is
-    published by a failed or stopped run.
+    published by a failed or stopped run. Afterwards the session's SQL names
+    show the new publication (see :mod:`wardhouse.plans.sql_access`).
     """
     ingest_sources(spark, source_dir, roots.raw)
     sources = raw_tables(spark, roots.raw)
     build_staging(sources, roots.staging, run_ts)
     staging = Layer(spark, roots.staging).tables()
-    return publish_with_quarantine(staging, roots.warehouse)
+    published = publish_with_quarantine(staging, roots.warehouse)
+    register_views(spark, roots.warehouse, sources["admissions"])
+    return published
 
 
 def warehouse_report(spark: SparkSession, warehouse_root: str, name: str = R.DEFAULT_PRODUCT) -> DataFrame:

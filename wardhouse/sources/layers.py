@@ -16,16 +16,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_DDL = (
     "publication_id string, committed_at string, table_name string, "
-    "path string, row_count bigint"
+    "path string, row_count bigint, columns array<string>, number bigint"
 )
 
 
@@ -53,12 +55,26 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/wardhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def at_once(jobs: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from a few threads; returns their results by name."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(jobs)))) as pool:
+        futures = {n: pool.submit(job) for n, job in jobs.items()}
+        return {n: f.result() for n, f in futures.items()}
+
+
 @dataclass(frozen=True)
 class Publication:
     publication_id: str
     committed_at: str
     paths: dict[str, str]
     row_counts: dict[str, int]
+    columns: dict[str, list[str] | None]
+    number: int
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """One table of the publication, without columns that only its storage needs."""
+        stored = spark.read.parquet(self.paths[name])
+        return stored.select(*self.columns[name]) if self.columns[name] else stored
 
 
 class Layer:
@@ -87,7 +103,7 @@ class Layer:
         try:
             manifest = self.spark.read.schema(MANIFEST_DDL).json(self.manifest_path)
             newest = manifest.agg(
-                F.max(F.struct("committed_at", "publication_id")).alias("m")
+                F.max(F.struct("number", "committed_at", "publication_id")).alias("m")
             ).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -102,6 +118,8 @@ class Layer:
             newest["m"]["committed_at"],
             {r["table_name"]: r["path"] for r in entries},
             {r["table_name"]: r["row_count"] for r in entries},
+            {r["table_name"]: r["columns"] for r in entries},
+            newest["m"]["number"] or 0,
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -109,14 +127,14 @@ class Layer:
         pub = self.latest()
         if pub is None:
             return {}
-        return {name: self.spark.read.parquet(path) for name, path in pub.paths.items()}
+        return {name: pub.read(self.spark, name) for name in pub.paths}
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest publication that contains it."""
         pub = self.latest()
         if pub is None or name not in pub.paths:
             raise KeyError(f"{name} is not published in {self.root}")
-        return self.spark.read.parquet(pub.paths[name])
+        return pub.read(self.spark, name)
 
 
 class PendingPublication:
@@ -127,6 +145,7 @@ class PendingPublication:
         self.publication_id = uuid.uuid4().hex
         self.paths: dict[str, str] = {}
         self.counts: dict[str, int] = {}
+        self.columns: dict[str, list[str] | None] = {}
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         """Write one table and return it read back from storage.
@@ -141,8 +160,32 @@ class PendingPublication:
         stored = self.layer.spark.read.parquet(path)
         self.paths[name] = path
         self.counts[name] = stored.count()
+        self.columns[name] = None
         return stored
 
+    def write_split(
+        self, name: str, aside: str, df: DataFrame, passed: Column, columns: list[str], sort_by: list[str] | None = None
+    ) -> DataFrame:
+        """Write ``df`` once as two tables and return the first, read back from storage.
+
+        Rows for which ``passed`` is true become the table ``name``, which shows
+        only ``columns``; the others become the table ``aside``. Each lies in a
+        partition folder of one write, so the rows are computed and stored once.
+        """
+        path = f"{self.layer.root}/{name}/pub={self.publication_id}"
+        marked = df.withColumn("passed", passed)
+        marked.sortWithinPartitions("passed", *(sort_by or [])).write.mode("errorifexists").partitionBy("passed").parquet(path)
+        spark = self.layer.spark
+        stored = spark.read.schema(marked.schema).parquet(path)
+        rows = {r["passed"]: r["count"] for r in stored.groupBy("passed").count().collect()}
+        for table, side, shown in ((name, True, columns), (aside, False, None)):
+            self.paths[table] = f"{path}/passed={str(side).lower()}"
+            self.counts[table] = rows.get(side, 0)
+            self.columns[table] = shown
+            if side not in rows:
+                spark.createDataFrame([], df.schema).write.parquet(self.paths[table])
+        return spark.read.parquet(self.paths[name]).select(*columns)
+
     def write_all(
         self, frames: dict[str, DataFrame], sort_by: dict[str, list[str]] | None = None, parallel: int = 4
     ) -> dict[str, DataFrame]:
@@ -153,15 +196,19 @@ class PendingPublication:
         them one by one.
         """
         sort_by = sort_by or {}
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
-            futures = {n: pool.submit(self.write, n, df, sort_by.get(n)) for n, df in frames.items()}
-            return {n: f.result() for n, f in futures.items()}
+        return at_once({n: partial(self.write, n, df, sort_by.get(n)) for n, df in frames.items()}, parallel)
 
     def commit(self) -> Publication:
-        """Make every written table visible at once by appending one manifest file."""
+        """Make every written table visible at once by appending one manifest file.
+
+        Publications are numbered, so the newest one does not depend on clocks.
+        """
+        last = self.layer.latest()
+        number = last.number + 1 if last else 1
         committed_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         rows = [
-            (self.publication_id, committed_at, n, self.paths[n], self.counts[n]) for n in self.paths
+            (self.publication_id, committed_at, n, self.paths[n], self.counts[n], self.columns[n], number)
+            for n in self.paths
         ]
         (
             self.layer.spark.createDataFrame(rows, MANIFEST_DDL)
@@ -169,4 +216,6 @@ class PendingPublication:
             .write.mode("append")
             .json(self.layer.manifest_path)
         )
-        return Publication(self.publication_id, committed_at, dict(self.paths), dict(self.counts))
+        return Publication(
+            self.publication_id, committed_at, dict(self.paths), dict(self.counts), dict(self.columns), number
+        )
