@@ -2,8 +2,8 @@
 
 ``source_dir`` is the folder holding the raw hospital tables, one Parquet
 file (or folder) per table named ``<table>.parquet``. Every function returns
-a lazy DataFrame; jobs that write (staging, publication, streaming) do their
-writes under a fresh folder of the session's checkpoint location and return
+a lazy DataFrame; jobs that write (shared dimensions, staging, publication) do
+their writes under a fresh folder of the session's checkpoint location and return
 what they wrote or read back.
 """
 
@@ -19,6 +19,7 @@ from wardhouse.plans import dimensions as D
 from wardhouse.plans import reports as R
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
+from wardhouse.plans.sql_access import data_dictionary
 from wardhouse.sources.layers import Layer, scratch_location
 from wardhouse.sources.tables import load_sources
 
@@ -28,6 +29,18 @@ def model(spark: SparkSession, source_dir: str, run_ts=None) -> StarModel:
     return StarModel(load_sources(spark, source_dir), run_ts)
 
 
+def keyed_model(spark: SparkSession, source_dir: str) -> StarModel:
+    """The star model with the dimensions that facts look up stored first.
+
+    Their keys are then computed once instead of once per lookup, and the
+    planner knows their true sizes.
+    """
+    m = model(spark, source_dir)
+    pending = Layer(spark, scratch_location(spark, "dimensions")).begin()
+    shared = ("dim_date", "dim_provider", "dim_blood_product")
+    return m.with_dimensions(pending.write_all({name: getattr(m, name) for name in shared}))
+
+
 # --- dimensions -------------------------------------------------------------
 
 
@@ -56,6 +69,12 @@ def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     return model(spark, source_dir).dim_patient
 
 
+def dim_patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient attributes over time, one row per period without a change."""
+    src = load_sources(spark, source_dir)
+    return D.dim_patient_history(src["patients"], src["admissions"])
+
+
 def first_admission_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's first admission with a deterministic tie-break."""
     return D.first_admission_per_patient(load_sources(spark, source_dir)["admissions"])
@@ -122,7 +141,12 @@ def fact_transfusions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_observation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observation fact: bag union of the three parts."""
-    return model(spark, source_dir).fact_observation
+    return keyed_model(spark, source_dir).fact_observation
+
+
+def fact_observation_case_blind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The observation fact with texts matched whatever their case and trailing spaces."""
+    return keyed_model(spark, source_dir).case_blind().fact_observation
 
 
 # --- reports ----------------------------------------------------------------
@@ -130,25 +154,31 @@ def fact_observation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transfusion_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-admission transfusions of packed red blood cells on the rebased calendar."""
-    m = model(spark, source_dir)
+    m = keyed_model(spark, source_dir)
     return R.transfusion_report(m.fact_observation, m.dim_date, m.dim_concept)
 
 
 def transfusion_report_source_clock(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transfusion report with durations on the original clock."""
-    m = model(spark, source_dir)
+    m = keyed_model(spark, source_dir)
     return R.transfusion_report(m.fact_observation, m.dim_date, m.dim_concept, clock="source")
 
 
+def transfusion_report_case_blind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transfusion report for packed red blood cells under any spelling of the name."""
+    m = keyed_model(spark, source_dir)
+    return R.transfusion_report_case_blind(m.case_blind().fact_observation, m.dim_date, m.dim_concept)
+
+
 def transfusion_report_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report's measures per blood item and admission."""
-    m = model(spark, source_dir)
+    m = keyed_model(spark, source_dir)
     return R.transfusion_report_all_products(m.fact_observation, m.dim_date, m.dim_concept)
 
 
 def transfusion_report_by_unit_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Packed red blood cell transfusions per admitting care unit and rebased month."""
-    m = model(spark, source_dir)
+    m = keyed_model(spark, source_dir)
     return R.transfusion_report_by_unit_and_month(
         m.fact_observation, m.dim_date, m.dim_concept, m.dim_provider
     )
@@ -163,7 +193,7 @@ def concept_lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return model(spark, source_dir).staging_tables()
+    return keyed_model(spark, source_dir).staging_tables()
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,6 +279,12 @@ def warehouse_rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFram
     return W.quarantine_summary(spark, Layer(spark, roots.warehouse).latest())
 
 
+def warehouse_sql_access(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, name its tables in SQL and describe every column through these names."""
+    W.full_load(spark, source_dir, _roots(spark), DEFAULT_RUN_TS)
+    return data_dictionary(spark)
+
+
 def append_fact_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observation fact loaded by three appends to one stored table, read back."""
     m = model(spark, source_dir)
@@ -332,6 +368,21 @@ def overlapping_infusions(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.overlapping_infusions(m.src["inputevents"], m.dim_blood_product)
 
 
+def transfusion_peak_24h(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 24 hours with the most packed red blood cells per admission."""
+    m = model(spark, source_dir)
+    return A.transfusion_peak(m.src["inputevents"], m.dim_blood_product)
+
+
+def admission_research_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per admission for research."""
+    m = model(spark, source_dir)
+    return A.admission_research_table(
+        m.src["patients"], m.src["admissions"], m.src["icustays"], m.src["inputevents"],
+        m.dim_blood_product, m.src["diagnoses_icd"],
+    )
+
+
 def mortality_after_transfusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-hospital death rate of admissions given each blood product."""
     m = model(spark, source_dir)

@@ -52,6 +52,16 @@ def admit_transfers(transfers: DataFrame) -> DataFrame:
     return transfers.where(F.col("eventtype") == "admit")
 
 
+def admitting_providers(transfers: DataFrame, providers: DataFrame, how: str) -> DataFrame:
+    """Provider key of each admitting transfer; ``how='left'`` keeps transfers without one.
+
+    Facts join this by admission, so only transfers ever meet the few, very
+    uneven care units.
+    """
+    units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit")
+    return units.join(providers.select("careunit", "provider_cd"), "careunit", how).drop("careunit")
+
+
 def fact_transfusions(
     inputevents: DataFrame,
     transfers: DataFrame,
@@ -66,11 +76,8 @@ def fact_transfusions(
     unit drop out (inner joins); two such transfers give two facts. The six
     measures are rounded half-up to two places.
     """
-    units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit").join(
-        providers.select("careunit", "provider_cd"), "careunit", "inner"
-    )
     events = blood_events(inputevents, blood_products).join(
-        units.drop("careunit"), ["subject_id", "hadm_id"], "inner"
+        admitting_providers(transfers, providers, "inner"), ["subject_id", "hadm_id"], "inner"
     )
     events = date_key(events, date_dim, "starttime", "start_date")
     events = date_key(events, date_dim, "endtime", "end_date")
@@ -143,16 +150,12 @@ def diagnosis_facts(
     run_ts: datetime,
 ) -> DataFrame:
     """Diagnosis rows as facts: once per admitting transfer (or once with no provider)."""
-    units = admit_transfers(transfers).select("subject_id", "hadm_id", "careunit")
-    rows = rows.join(units, ["subject_id", "hadm_id"], "left")
+    rows = rows.join(admitting_providers(transfers, providers, "left"), ["subject_id", "hadm_id"], "left")
     rows = rows.join(
         diagnoses.select("icd_code", "icd_version", "diagnosis_cd"),
         ["icd_code", "icd_version"],
         "left",
     )
-    rows = rows.join(
-        providers.select("careunit", "provider_cd"), "careunit", "left"
-    )
     stays = admissions.select("subject_id", "hadm_id", "admittime", "dischtime")
     rows = rows.join(stays, ["subject_id", "hadm_id"], "left")
     rows = date_key(rows, date_dim, "admittime", "start_date")

@@ -15,7 +15,9 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardhouse.functions.text import fold_text
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as X
 
@@ -48,6 +50,35 @@ class StarModel:
         other._overrides = {**self._overrides, **stored}
         return other
 
+    def case_blind(self) -> "StarModel":
+        """A model whose facts match care units, codes and measurement names in any spelling.
+
+        Values that differ only in case or trailing spaces are one value. The
+        facts' builders stay the same: they get folded texts to compare, and
+        dimensions that lead from a folded text to one key. A measurement is
+        named by the smallest of its spellings, a diagnosis by the smallest
+        matching code.
+        """
+        unit, code = fold_text("careunit"), fold_text("icd_code")
+        spelled = self.src["omr"].withColumn("spelling", fold_text("result_name"))
+        names = spelled.groupBy("spelling").agg(F.min("result_name").alias("result_name"))
+        folded = {
+            "transfers": self.src["transfers"].withColumn("careunit", unit),
+            "diagnoses_icd": self.src["diagnoses_icd"].withColumn("icd_code", code),
+            "omr": spelled.drop("result_name").join(names, "spelling", "left").drop("spelling"),
+        }
+        diagnoses = self.dim_diagnosis.groupBy(code.alias("icd_code"), "icd_version").agg(
+            F.min("diagnosis_cd").alias("diagnosis_cd")
+        )
+        return StarModel(self.src | folded, self.run_ts).with_dimensions(
+            {
+                "dim_date": self.dim_date,
+                "dim_blood_product": self.dim_blood_product,
+                "dim_diagnosis": diagnoses,
+                "dim_provider": D.dim_provider(folded["transfers"]),
+            }
+        )
+
     def _dim(self, name: str, build) -> DataFrame:
         return self._overrides[name] if name in self._overrides else build()
 

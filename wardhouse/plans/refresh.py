@@ -36,7 +36,6 @@ from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as X
 from wardhouse.sources.layers import Layer, Publication
 
-FACT_TABLES = ("observation_fact",)
 MEASUREMENT_VALTYPE = "T"
 
 
@@ -176,3 +175,22 @@ def refresh_staging(
     fact = refreshed_fact(previous, dims, sources, batch, run_ts)
     pending.write("observation_fact", fact, sort_by=["concept_cd"])
     return pending.commit()
+
+
+def key_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Generated keys of dates and providers before and after a refresh, one row per key.
+
+    ``key_before`` is NULL for rows that the refresh added.
+    """
+
+    def changes(table: str, natural: str, key: str) -> DataFrame:
+        old = before[table].select(natural, F.col(key).alias("key_before"))
+        return after[table].select(natural, F.col(key).alias("key_after")).join(old, natural, "left").select(
+            F.lit(table).alias("table_name"), natural, "key_before", "key_after"
+        )
+
+    dates = changes("date_dimension", "full_date", "date_id")
+    units = changes("provider_dimension", "careunit", "provider_cd")
+    return dates.unionByName(units, allowMissingColumns=True).select(
+        "table_name", "full_date", "careunit", "key_before", "key_after"
+    )

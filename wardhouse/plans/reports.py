@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.text import fold_text
 from wardhouse.functions.time import minutes_between
 from wardhouse.plans.dimensions import ITEM_PATH_PREFIX, ITEM_SOURCE
 
@@ -65,6 +66,13 @@ def _measures() -> list[Column]:
     ]
 
 
+def _per_admission(rows: DataFrame) -> DataFrame:
+    """The report's measures per admission, largest volume first."""
+    return rows.groupBy("encounter_num").agg(*_measures()).orderBy(
+        F.col("total_product_to_admission_ml").desc_nulls_last(), F.col("encounter_num").asc()
+    )
+
+
 def transfusion_report(
     fact: DataFrame,
     date_dim: DataFrame,
@@ -80,11 +88,19 @@ def transfusion_report(
     wall clock. Largest volume first (NULLs last), then by admission.
     """
     code = concept_code(concepts, name)
-    rows = _with_span(fact.where(F.col("concept_cd") == code), date_dim, clock)
-    report = rows.groupBy("encounter_num").agg(*_measures())
-    return report.orderBy(
-        F.col("total_product_to_admission_ml").desc_nulls_last(), F.col("encounter_num").asc()
-    )
+    return _per_admission(_with_span(fact.where(F.col("concept_cd") == code), date_dim, clock))
+
+
+def transfusion_report_case_blind(
+    fact: DataFrame, date_dim: DataFrame, concepts: DataFrame, name: str = DEFAULT_PRODUCT
+) -> DataFrame:
+    """The transfusion report for a product under any spelling in case and trailing spaces.
+
+    Concepts that share the folded name are reported together, so a product
+    entered twice is neither missed nor an error.
+    """
+    codes = concepts.where(fold_text("name_char") == fold_text(F.lit(name))).select("concept_cd")
+    return _per_admission(_with_span(fact.join(codes, "concept_cd", "left_semi"), date_dim, "rebased"))
 
 
 def item_concepts(concepts: DataFrame) -> DataFrame:
