@@ -11,6 +11,7 @@ import pytest
 
 from tests.golden import write_golden
 from wardhouse import jobs
+from wardhouse.plans import checks as C
 from wardhouse.plans import reports as R
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.model import DEFAULT_RUN_TS
@@ -24,6 +25,7 @@ PLANNED = [
     "weight_at_transfusion", "overlapping_infusions", "care_unit_episodes", "icu_blood_use_per_stay",
     "latest_measurement_per_name", "surrogate_key_infusions", "source_profile", "orphan_references",
     "diagnosis_cooccurrence_transfused", "transfusion_report_by_unit_and_month", "time_to_first_transfusion",
+    "dim_patient_history", "admission_research_table", "transfusion_peak_24h", "hospital_census_by_day",
 ]
 
 
@@ -58,3 +60,31 @@ def test_report_pushes_concept_filter_into_the_fact_scan(spark, source_dir):
     plan = plan_of(R.transfusion_report(st["observation_fact"], st["date_dimension"], st["concept_dimension"]))
     assert "EqualTo(concept_cd,ScalarSubquery" in plan
     assert "ReadSchema: struct<encounter_num:bigint,concept_cd:string,start_date:bigint,end_date:bigint,quantity_num" in plan
+
+
+def scans(plan: str, table: str) -> int:
+    """Scans of a stored table that are executed (a reused exchange repeats none)."""
+    return len(re.findall(rf"^Location: \w+ \[\S*/{table}", plan, flags=re.M))
+
+
+def test_fact_reads_infusions_at_most_three_times(spark, source_dir):
+    assert 1 <= scans(plan_of(jobs.fact_observation(spark, source_dir)), "inputevents") <= 3
+
+
+def test_facts_never_shuffle_by_care_unit(spark, source_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.fact_diagnoses(spark, source_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    by_unit = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(careunit", plan)
+    assert by_unit and not any("icd_code" in columns for columns in by_unit)
+
+
+def test_clean_fact_is_checked_without_a_join(spark, source_dir):
+    roots = W.LoadRoots(tempfile.mkdtemp(prefix="wardhouse-plans-"))
+    W.build_staging(load_sources(spark, source_dir), roots.staging, DEFAULT_RUN_TS)
+    staging = Layer(spark, roots.staging).tables()
+    plan = plan_of(C.flag_foreign_keys(staging["observation_fact"], staging))
+    assert "Join" not in plan and scans(plan, "observation_fact") == 1
