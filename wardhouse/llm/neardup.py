@@ -5,7 +5,9 @@ sketched by one-permutation hashing with optimal densification, and sets that
 agree in a band of the sketch meet in a bucket. A bucket links its members as
 stars, to the member that shares the most buckets with others and to one drawn
 by hash, so it costs a number of pairs in proportion to its size and not to
-its square. Every candidate pair is confirmed on the full shingle sets.
+its square. Every candidate pair is confirmed on the full shingle sets. Where
+the confirmed links leave a bucket in several components, a member of its
+smallest one becomes the centre of another star, until no new link is found.
 """
 
 from __future__ import annotations
@@ -50,9 +52,19 @@ def near_duplicates(
         sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")),
         "sets",
     )
-    pairs = stored(_candidates(sets), "pairs")
-    links = _confirmed(texts, pairs, shingle_words, similarity)
-    components = connected_components(links)
+    members = stored(_shared_buckets(sets), "buckets")
+    shingles = stored(_full_sets(texts, members, shingle_words), "shingles")
+    pairs = stored(_stars(members), "pairs")
+    components = connected_components(_confirmed(pairs, shingles, similarity))
+    compared, turn = pairs, 0
+    while True:
+        turn += 1
+        pairs = stored(_further_stars(members, components, compared, turn), "pairs")
+        links = stored(_confirmed(pairs, shingles, similarity), "found")
+        if links.isEmpty():
+            break
+        components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        compared = compared.unionByName(pairs)
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(sets.select("set_key", "node"), "set_key", "left")
@@ -85,11 +97,14 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of nodes to compare; b is the centre of a star."""
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """(bucket, node, size) of every bucket that holds more than one node."""
     entries = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(entries.join(shared, "bucket"), "buckets")
+    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of nodes to compare; b is the centre of a star."""
     ranked = members.join(members.groupBy("node").agg(F.sum("size").alias("weight")), "node")
     centres = ranked.groupBy("bucket").agg(
         F.max(F.struct("weight", (-F.col("node")).alias("order"), "node")).getField("node").alias("central"),
@@ -103,15 +118,44 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    percent = round(100 * similarity)
+def _further_stars(members: DataFrame, components: DataFrame, compared: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) not yet compared, b drawn from the smallest component of a bucket and a from the others."""
+    # The two centres of a bucket of two leave no pair to compare.
+    labelled = stored(
+        members.where("size > 2").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
+        "labelled",
+    )
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "node").alias("order"), "node")).alias("drawn")
+    )
+    centres = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.min(F.struct("size", "drawn", "component")).alias("least")).where("parts > 1")
+    pairs = (
+        labelled.join(centres, "bucket")
+        .where("component != least.component")
+        .select(F.col("node").alias("a"), F.col("least.drawn.node").alias("b"))
+        .distinct()
+    )
+    known = compared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
+    return pairs.join(known, ["a", "b"], "left_anti")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, hashes) with the full shingle set of every node in ``members``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["node", "hashes"])
 
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    # Any share of the texts may have candidates, so the list is never sent to every task.
+    return texts.join(nodes.hint("merge"), "doc_id", "left_semi").mapInArrow(rows, "node long, hashes binary")
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    percent = round(100 * similarity)
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -121,12 +165,9 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle_words: int, similarit
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Any share of the texts may have candidates, so the list is never sent to every task.
-    sets = stored(texts.join(compared.hint("merge"), "doc_id", "left_semi").mapInArrow(full_sets, "node long, hashes binary"), "shingles")
     return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("right")), "b")
+        pairs.join(shingles.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a")
+        .join(shingles.select(F.col("node").alias("b"), F.col("hashes").alias("right")), "b")
         .select("a", "b", "left", "right")
         .mapInArrow(similar, "a long, b long")
     )
