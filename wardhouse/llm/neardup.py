@@ -6,8 +6,9 @@ agree in a band of the sketch meet in a bucket. A bucket links its members as
 stars, to the member that shares the most buckets with others and to one drawn
 by hash, so it costs a number of pairs in proportion to its size and not to
 its square. Every candidate pair is confirmed on the full shingle sets. Where
-the confirmed links leave a bucket in several components, a member of its
-smallest one becomes the centre of another star, until no new link is found.
+the confirmed links leave a bucket in several components, its members are
+joined on their rarest shingles: similar sets must share one of these, so every
+link between the components is found without comparing all members.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from wardhouse.llm.shingles import OnePermutationSketch, shingle_set
 from wardhouse.llm.storage import stored
 
 BANDS, ROWS = 32, 6
+# Counters by which shingles are ordered from rare to frequent; shingles may share one.
+COUNTERS = 1 << 18
 
 
 def near_duplicates(
@@ -55,16 +58,9 @@ def near_duplicates(
     members = stored(_shared_buckets(sets), "buckets")
     shingles = stored(_full_sets(texts, members, shingle_words), "shingles")
     pairs = stored(_stars(members), "pairs")
-    components = connected_components(_confirmed(pairs, shingles, similarity))
-    compared, turn = pairs, 0
-    while True:
-        turn += 1
-        pairs = stored(_further_stars(members, components, compared, turn), "pairs")
-        links = stored(_confirmed(pairs, shingles, similarity), "found")
-        if links.isEmpty():
-            break
-        components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        compared = compared.unionByName(pairs)
+    components = stored(connected_components(_confirmed(pairs, shingles, similarity)), "components")
+    links = _confirmed(_across_components(members, components, shingles, similarity), shingles, similarity)
+    components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(sets.select("set_key", "node"), "set_key", "left")
@@ -118,25 +114,69 @@ def _stars(members: DataFrame) -> DataFrame:
     )
 
 
-def _further_stars(members: DataFrame, components: DataFrame, compared: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) not yet compared, b drawn from the smallest component of a bucket and a from the others."""
+def _across_components(members: DataFrame, components: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar enough, among members of buckets in several components.
+
+    With shingles in one order for all sets, the first one that two sets share
+    leaves each of them enough shingles for the overlap that they need.
+    """
     # The two centres of a bucket of two leave no pair to compare.
-    labelled = stored(
-        members.where("size > 2").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
-        "labelled",
-    )
-    parts = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "node").alias("order"), "node")).alias("drawn")
-    )
-    centres = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.min(F.struct("size", "drawn", "component")).alias("least")).where("parts > 1")
-    pairs = (
-        labelled.join(centres, "bucket")
-        .where("component != least.component")
-        .select(F.col("node").alias("a"), F.col("least.drawn.node").alias("b"))
-        .distinct()
+    labelled = members.where("size > 2").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    labelled = stored(labelled, "labelled")
+    parted = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = labelled.join(parted, "bucket", "left_semi").select("node", "component").distinct()
+    first = stored(_rarest(shingles.join(nodes, "node"), _frequencies(shingles), similarity), "rarest")
+    # One side of a pair is always outside the largest component of a shingle, so that one is never joined with itself.
+    shared = (
+        first.groupBy("shingle", "component").count()
+        .groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).getField("component").alias("largest"))
+        .where("parts > 1").select("shingle", "largest")
     )
-    known = compared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
-    return pairs.join(known, ["a", "b"], "left_anti")
+    first = stored(first.join(shared, "shingle"), "shared")
+    x, y = first.where("component != largest").alias("x"), first.alias("y")
+    percent = round(100 * similarity)
+    enough = (100 + percent) * F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= percent * F.expr("x.size + y.size")
+    once = F.expr("x.component != y.component and (y.component = y.largest or x.node < y.node)")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & once & enough)
+    return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "pairs")
+
+
+def _frequencies(shingles: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each counter."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for hashes in batch.column("hashes"):
+                np.add.at(counts, np.frombuffer(hashes.as_py(), np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], ["counter", "n"])
+
+    found = shingles.select("hashes").mapInArrow(rows, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _rarest(sets: DataFrame, frequencies: np.ndarray, similarity: float) -> DataFrame:
+    """(node, component, size, place, shingle) of the rarest shingles, one of which a similar set must hold."""
+    percent = round(100 * similarity)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for hashes in batch.column("hashes"):
+                hashes = np.frombuffer(hashes.as_py(), np.uint64)
+                order = np.lexsort((hashes, frequencies[hashes % np.uint64(COUNTERS)]))
+                found.append(hashes[order[: len(hashes) - -(-percent * len(hashes) // 100) + 1]].view(np.int64))
+            taken = np.array([len(f) for f in found], np.int64)
+            columns = [np.repeat(batch.column(c).to_numpy(), taken) for c in ("node", "component")]
+            sizes = np.repeat(np.array([len(h.as_py()) // 8 for h in batch.column("hashes")], np.int32), taken)
+            places = np.concatenate([np.arange(n, dtype=np.int32) for n in taken] or [np.empty(0, np.int32)])
+            values = np.concatenate(found or [np.empty(0, np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, sizes, places, values)], ["node", "component", "size", "place", "shingle"])
+
+    return sets.select("node", "component", "hashes").mapInArrow(rows, "node long, component long, size int, place int, shingle long")
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
