@@ -35,28 +35,37 @@ def common_words(docs: DataFrame, *, text_col: str = "text", sample_rows: int =
 
 
 def secret_candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every word of a whole text that holds a run of 16 or more key characters with a digit.
+    """Every run of 16 or more key characters with a digit in the words of a whole text.
 
-    Returns the id, position (of the word, from 0), candidate, and the two words
-    before and the one after (null at the ends). Null and empty texts have none.
+    Returns the id, position (of the word, from 0), run (its place among such
+    runs of the word, with or without a digit, from 0), candidate, what stands
+    before it in the word (from the run before on), and the two words before
+    and the one after (null at the ends). Null and empty texts have none.
     """
     words = docs.select(F.col(id_col), F.split(text_col, _SPACE).alias("words"))
     word = lambda at: F.get("words", at)
-    places = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: (F.length(word(i)) >= MIN_LENGTH) & word(i).rlike(_FORM) & F.regexp_extract(word(i), _FORM, 0).rlike("[0-9]"),
-    )
-    return words.where("words is not null").select(id_col, "words", F.explode(places).alias("position")).select(
-        id_col, "position", F.regexp_extract(word(F.col("position")), _FORM, 0).alias("candidate"),
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(word(i)) >= MIN_LENGTH) & word(i).rlike(_FORM))
+    found = words.where("words is not null").select(id_col, "words", F.explode(places).alias("position")).select(
+        id_col, "position",
+        F.regexp_extract_all(word(F.col("position")), F.lit(_FORM), F.lit(0)).alias("runs"),
+        F.split(word(F.col("position")), _FORM).alias("between"),
         F.when(F.col("position") > 1, word(F.col("position") - 2)).alias("before_last"),
         F.when(F.col("position") > 0, word(F.col("position") - 1)).alias("last"),
         word(F.col("position") + 1).alias("next"),
     )
+    return found.select("*", F.posexplode("runs").alias("run", "candidate")).where(F.col("candidate").rlike("[0-9]")).select(
+        id_col, "position", "run", "candidate",
+        F.concat(F.when(F.col("run") > 0, F.get("runs", F.col("run") - 1)).otherwise(""), F.get("between", F.col("run"))).alias("lead"),
+        "before_last", "last", "next",
+    )
 
 
 def with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     """``candidates`` with the numbers that the forest decides by."""
-    name = F.regexp_replace(F.lower(F.concat_ws(" ", "before_last", "last")), "[^a-z0-9 ]", " ")
+    # A name in the same word, as in key="..." or ?key=..., counts before the words ahead of it.
+    inside = F.concat(F.regexp_extract("lead", r"[^,;&?{}]*$", 0), F.regexp_extract("candidate", r"^[A-Za-z_.-]+=(?=[^=])", 0))
+    context = F.when(inside.rlike("[A-Za-z0-9]"), inside).otherwise(F.concat_ws(" ", "before_last", "last", inside))
+    name = F.regexp_replace(F.lower(context), "[^a-z0-9 ]", " ")
     named = lambda names: name.rlike(rf"\b({'|'.join(names)})\b").cast("double")
     length = F.length("candidate").cast("double")
     covered = length - F.length(F.regexp_replace(F.lower("candidate"), "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "$", ""))
@@ -68,7 +77,7 @@ def with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame
         "digits": F.regexp_count("candidate", F.lit("[0-9]")) / length,
         "dictionary": covered / length,
         "path": F.col("candidate").rlike(r"/.*/|\.[a-z]{2,4}$").cast("double"),
-        "assigned": F.coalesce(F.col("last").rlike("[=:]$"), F.lit(False)).cast("double"),
+        "assigned": context.rlike(r"[=:][^A-Za-z0-9=:]*$").cast("double"),
         "secret_name": named(SECRET_NAMES), "harmless_name": named(HARMLESS_NAMES),
         "before": plain(F.col("last")), "after": plain(F.col("next")),
     })
@@ -88,7 +97,7 @@ def fit_secret_forest(findings: DataFrame, *, label_col: str = "is_secret", tree
 
 
 def judge_secrets(candidates: DataFrame, forest: PipelineModel | None, *, id_col: str = "doc_id") -> DataFrame:
-    """One row per candidate with features: id, position, its first characters, a fingerprint, score and verdict.
+    """One row per candidate with features: id, position, run, its first characters, a fingerprint, score and verdict.
 
     The secret itself is not repeated. Without a forest every candidate is
     reported with score 1.
@@ -98,7 +107,7 @@ def judge_secrets(candidates: DataFrame, forest: PipelineModel | None, *, id_col
     else:
         scored = forest.transform(candidates).withColumn("score", _second(vector_to_array("probability")))
     return scored.select(
-        id_col, "position", F.length("candidate").alias("length"), F.substring("candidate", 1, 4).alias("starts_with"),
+        id_col, "position", "run", F.length("candidate").alias("length"), F.substring("candidate", 1, 4).alias("starts_with"),
         F.sha2("candidate", 256).alias("fingerprint"), "score", (F.col("score") >= 0.5).alias("is_secret"),
     )
 
