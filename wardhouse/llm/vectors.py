@@ -2,11 +2,12 @@
 
 Distinct vectors are assigned to coarse lists, and what is left of each after
 its list's centre is held as one short code per subspace. A vector looks up
-its neighbours in every list whose border a neighbour can be expected to cross:
-the part of a random step of the allowed length that points to that list seldom
-exceeds a few standard deviations. Inside a list, table lookups give the
-distance to each coded vector; it is compared exactly if that distance, less
-the error of the code, is small enough, so the codes themselves lose no link.
+its neighbours in every list that can hold one: by the triangle inequality a
+list is skipped only if the border to it is further away than the distance the
+wanted cosine allows. Of two lists only the first searches the other, and a link
+counts at both ends. Inside a list, table lookups give the distance to each
+coded vector; it is compared exactly if that distance, less the error of the
+code, is small enough. No link is lost to the quantisation.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from wardhouse.llm.storage import stored
 
 SAMPLE_ROWS = 16_384
 CELL_ROWS = 2048
-# Standard deviations of a random step towards another list that are searched.
-DEVIATIONS = 3.0
 SUBSPACES, CODES = 8, 64
 
 
@@ -141,7 +140,7 @@ def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_r
         for batch in batches:
             x = _unit(batch.column("vector"))
             at, codes, error = index.encode(x)
-            near = index.probes(x, reach * min(1.0, DEVIATIONS / width**0.5))
+            near = index.probes(x, reach) & (np.arange(len(index.centres)) >= at[:, None])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("node"), batch.column("copies"), pa.array([r.tobytes() for r in x], pa.binary()), pa.array(at, pa.int32()),
@@ -163,11 +162,11 @@ def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_r
         .select("list", "m", "q", "node", "copies", "unit", "codes", "error")
     )
     queries = (
-        placed.select(F.col("node").alias("asker"), F.col("unit").alias("wanted"), F.explode("probes").alias("list"))
+        placed.select(F.col("node").alias("asker"), F.col("copies").alias("weight"), F.col("list").alias("home"), F.col("unit").alias("wanted"), F.explode("probes").alias("list"))
         .join(cells, "list")
         .withColumn("q", F.pmod(F.xxhash64("asker"), "n_queries").cast("int"))
         .withColumn("m", F.explode(F.sequence(F.lit(0), F.col("n_members") - 1)))
-        .select("list", "m", "q", "asker", "wanted")
+        .select("list", "m", "q", "asker", "weight", "home", "wanted")
     )
 
     def compare(wanted: pa.Table, held: pa.Table) -> pa.Table:
@@ -186,8 +185,13 @@ def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_r
         links = linked @ held.column("copies").to_numpy()
         spans = spanning_links(linked, a, b)
         some = links > 0
+        # Members of a list do not search the lists before it, so their ends of these links are counted here.
+        earlier = wanted.column("home").to_numpy() != held.column("list")[0].as_py()
+        back = np.where(earlier, wanted.column("weight").to_numpy(), 0) @ linked
+        met = back > 0
         return pa.concat_tables([
             pa.table({"node": a[some], "links": links[some].astype(np.int64), "root": pa.nulls(int(some.sum()), pa.int64())}),
+            pa.table({"node": b[met], "links": back[met].astype(np.int64), "root": pa.nulls(int(met.sum()), pa.int64())}),
             pa.table({"node": spans[:, 0], "links": np.zeros(len(spans), np.int64), "root": spans[:, 1]}),
         ])
 
