@@ -87,8 +87,9 @@ def learn_patterns(docs: DataFrame, *, text_col: str = "text", min_seeds: int =
     """Labels that introduce personal data, each with its most frequent kind.
 
     The graph links labels to the values they introduce. A value found by its
-    form has score 1. In each round a label scores the mean of its values, and
-    any other value scores the best of its labels. A label is kept if it
+    form has score 1. In each round a label scores the mean of its values, where
+    any other value scores the best of its other labels: a label never confirms
+    itself. A label is kept if it
     introduces ``min_seeds`` different known values and scores ``confidence``;
     at most ``MAX_PATTERNS``, by number of values, become part of the model.
     """
@@ -105,17 +106,22 @@ def learn_patterns(docs: DataFrame, *, text_col: str = "text", min_seeds: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*out) if out else ([], [], []))], ["label", "value", "kind"])
 
     graph = stored(docs.select(F.col(text_col).alias("text")).mapInArrow(rows, "label string, value string, kind string").distinct(), "labels")
-    values = graph.groupBy("value").agg(F.when(F.max("kind").isNotNull(), 1.0).otherwise(0.0).alias("score"))
+    known = graph.groupBy("value").agg(F.max("kind").isNotNull().alias("known"))
+    graph = stored(graph.join(known, "value"), "known-labels")
+    scored = graph.withColumn("score", F.col("known").cast("double"))
     for _ in range(ROUNDS):
-        scored = graph.join(values, "value")
         labels = stored(
             scored.groupBy("label").agg(
                 F.avg("score").alias("confidence"), F.count_if(F.col("kind").isNotNull()).alias("seeds"), F.mode("kind").alias("most")
             ).where(F.col("seeds") >= min_seeds),
             "scored-labels",
         )
-        values = graph.join(labels.select("label", "confidence"), "label", "left").groupBy("value").agg(
-            F.when(F.max("kind").isNotNull(), 1.0).otherwise(F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score")
+        held = graph.where("not known").join(labels.select("label", "confidence"), "label")
+        best = held.groupBy("value").agg(F.max(F.struct("confidence", "label")).alias("best"))
+        second = held.join(best, "value").where("label != best.label").groupBy("value").agg(F.max("confidence").alias("second"))
+        others = F.when(F.col("label") == F.col("best.label"), F.col("second")).otherwise(F.col("best.confidence"))
+        scored = graph.join(best.join(second, "value", "left"), "value", "left").withColumn(
+            "score", F.when(F.col("known"), 1.0).otherwise(F.coalesce(others, F.lit(0.0)))
         )
     kept = labels.where(F.col("confidence") >= confidence).orderBy(F.desc("seeds"), "label").limit(MAX_PATTERNS)
     return {r["label"]: r["most"] for r in kept.collect()}
