@@ -22,15 +22,9 @@ HARMLESS_NAMES = ("sha", "sha1", "sha256", "md5", "hash", "commit", "checksum",
 FEATURES = ("length", "transitions", "digits", "dictionary", "path", "assigned", "secret_name", "harmless_name", "before", "after")
 
 
-def common_words(docs: DataFrame, *, text_col: str = "text", sample_rows: int = 2000, words: int = 300) -> list[str]:
-    """The most frequent words of four letters or more in at most ``sample_rows`` different texts, drawn by hash.
-
-    Only the hashes are sorted; the texts stay where they are read.
-    """
-    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where("text is not null")
-    drawn = texts.select("hash").distinct().orderBy("hash").limit(sample_rows)
-    sample = texts.join(F.broadcast(drawn), "hash", "left_semi")
-    found = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
+def common_words(docs: DataFrame, *, text_col: str = "text", words: int = 300) -> list[str]:
+    """The most frequent words of 4 to 12 letters in all texts."""
+    found = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
     return [r["word"] for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
