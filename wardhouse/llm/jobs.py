@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm import hosts, identifiers, mixing, neardup, pieces, quality, topk, toxicity, vectors
+from wardhouse.llm import alignment, hosts, identifiers, languages, mixing, neardup, pieces, quality, topk, toxicity, vectors
 from wardhouse.llm.storage import stored
 from wardhouse.operators.keys import surrogate_key
 
@@ -108,3 +108,19 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more."""
     return vectors.near_duplicate_vectors(read(spark, source_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document by its text; a quarter of the documents is held out."""
+    docs = read(spark, source_dir, "documents")
+    model = languages.fit_languages(docs.where(part_of("doc_id", 4) != 2))
+    found = languages.predict_languages(docs, model)
+    return found.select("doc_id", (part_of("doc_id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = alignment.align_documents(read(spark, source_dir, "documents"), alignment.tokenizer_files(), groups=digest)
+    renamed = {"n_first": "n_a", "n_second": "n_b", "groups": "groups_sha256"}
+    return found.withColumnsRenamed(renamed)
