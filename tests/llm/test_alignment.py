@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from wardhouse.llm.alignment import TokenAligner, align_documents, tokenizer_files
 
@@ -22,11 +23,11 @@ def files():
     return tokenizer_files()
 
 
-def plain_alignment(aligner: TokenAligner, text: str | None):
+def plain_alignment(aligner: TokenAligner, whole: Tokenizer, text: str | None):
     """Ids and links of a whole text at once."""
-    first = aligner.first.encode(f" {text or ''}", add_special_tokens=False).ids
-    second = aligner.second.encode(text or "")
-    parts = [[aligner.first_bytes[i] for i in first], [aligner.second_bytes[i] for i in second]]
+    first = whole.encode(f" {text or ''}", add_special_tokens=False).ids
+    second = aligner.second(text or "")
+    parts = [[own[i] for i in ids] for own, ids in zip(aligner.bytes_of, (first, second), strict=True)]
     if not text or any(b"".join(p) != f" {text}".encode() for p in parts):
         return [], [], []
     ends = []
@@ -47,7 +48,9 @@ def plain_alignment(aligner: TokenAligner, text: str | None):
 
 def test_alignment_equals_whole_texts(spark, files):
     aligner = TokenAligner(*files)
-    plain = [plain_alignment(aligner, t) for t in TEXTS]
+    whole = Tokenizer.from_str(files[0])
+    whole.encode_special_tokens = True
+    plain = [plain_alignment(aligner, whole, t) for t in TEXTS]
     counts = Counter(link for _, _, links, *_ in plain for link in links)
     highest = {b: max(n for (_, x), n in counts.items() if x == b) for _, b in counts}
     docs = spark.createDataFrame([(i, t, 5, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, links int, groups string")

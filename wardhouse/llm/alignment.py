@@ -10,6 +10,7 @@ Each distinct text is cut and aligned once, however often it occurs.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -19,16 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from wardhouse.llm.storage import stored
 
 # Neither tokenizer has a token that reaches over a single space from one word to the next.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level BPE vocabularies of this kind cut a text into words before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _ID_BITS = 32
-_CACHED_WORDS = 300_000
-_LONG_WORD = 64
+_CACHED_WORDS = 200_000
+_LONG_WORD = 1000
+_WORDS = 4096
 _TEXTS = 256
 
 
@@ -46,20 +50,29 @@ def byte_letters() -> dict[str, int]:
 class TokenAligner:
     """A byte-level BPE tokenizer (first) and a SentencePiece tokenizer (second).
 
-    Both see a text with a space before it and without special tokens.
+    Both see a text with a space before it and without special tokens. Each
+    different word is cut and aligned once, many words in one call.
     """
 
     def __init__(self, first: str, second: bytes):
-        """From the text of a tokenizer file and the content of a piece model."""
-        self.first, self.second = Tokenizer.from_str(first), SentencePieceProcessor(model_proto=second)
-        self.first.encode_special_tokens = True
+        """From the text of a tokenizer file, numbered in the order of its merges, and the content of a piece model."""
         letters = byte_letters()
-        vocabulary = self.first.get_vocab()
-        self.first_bytes = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items() if letters.keys() >= set(t)}
-        self.second_bytes = [
-            bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode()
-            for p in map(self.second.id_to_piece, range(self.second.get_piece_size()))
-        ]
+        vocabulary = json.loads(first)["model"]["vocab"]
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if letters.keys() >= set(t)}
+        self.first = Encoding("first", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        second_model = SentencePieceProcessor(model_proto=second)
+        self.second = second_model.encode
+        pieces = map(second_model.id_to_piece, range(second_model.get_piece_size()))
+        self.bytes_of = (
+            [b""] * (max(ranks.values()) + 1),
+            [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces],
+        )
+        for t, i in ranks.items():
+            self.bytes_of[0][i] = t
+        self.lengths = [np.array([len(t) for t in own]) for own in self.bytes_of]
+        # Every id as text, followed by the sign for another of its side, or for the last of its group.
+        self.inner = [np.array([f"{i}," for i in range(len(own))], object) for own in self.bytes_of]
+        self.last = [np.array([f"{i}{end}" for i in range(len(own))], object) for own, end in zip(self.bytes_of, "|;", strict=True)]
         self._forget()
 
     def _forget(self) -> None:
@@ -68,41 +81,50 @@ class TokenAligner:
         self.counts = np.zeros((0, 3), np.int64)
         self.links = np.empty(0, np.int64)
 
-    @staticmethod
-    def align(first: list[int], first_ends: list[int], second: list[int], second_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-        """Groups of ids: both sides are cut wherever they end at the same byte."""
-        groups, i, j, a, b = [], 0, 0, 0, 0
-        while i < len(first) and j < len(second):
-            if first_ends[i] < second_ends[j]:
-                i += 1
-            elif first_ends[i] > second_ends[j]:
-                j += 1
-            else:
-                i, j = i + 1, j + 1
-                groups.append((first[a:i], second[b:j]))
-                a, b = i, j
-        return groups
-
     def _learn(self, words: list[str]) -> None:
         """Cut and align words that have not been met."""
-        counts, links = [self.counts], [self.links]
-        firsts = self.first.encode_batch([f" {w}" for w in words], add_special_tokens=False)
-        for word, one, second in zip(words, firsts, self.second.encode(words, num_threads=1), strict=True):
-            self.places[word] = len(self.groups)
-            want, first = f" {word}".encode(), one.ids
-            parts = [self.first_bytes.get(i, b"") for i in first], [self.second_bytes[i] for i in second]
-            if b"".join(parts[0]) != want or b"".join(parts[1]) != want:
-                self.groups.append(None)
-                counts.append(np.zeros((1, 3), np.int64))
+        plain, odd = [], []
+        for w in words:
+            (plain if w and w == w.strip() else odd).append(w)
+        parts = [plain[i : i + _WORDS] for i in range(0, len(plain), _WORDS)] + [[w] for w in odd]
+        found = []
+        while parts:
+            part = parts.pop()
+            aligned = self._align(part)
+            if aligned is None and len(part) > 1:  # only the words that are not given back have no tokens
+                parts += [part[: len(part) // 2], part[len(part) // 2 :]]
                 continue
-            ends = [np.cumsum([len(t) for t in p]).tolist() for p in parts]
-            groups = self.align(first, ends[0], second, ends[1])
-            self.groups.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-            counts.append(np.array([[len(first), len(second), len(groups)]]))
-            links.append(np.array([a[-1] << _ID_BITS | b[-1] for a, b in groups], np.int64))
-        self.counts, self.links = np.concatenate(counts), np.concatenate(links)
+            self.places.update(zip(part, range(len(self.groups), len(self.groups) + len(part)), strict=True))
+            groups, counts, links = aligned or ([None], np.zeros((1, 3), np.int64), np.empty(0, np.int64))
+            self.groups += groups
+            found.append((counts, links))
+        self.counts = np.concatenate([self.counts, *(c for c, _ in found)])
+        self.links = np.concatenate([self.links, *(x for _, x in found)])
         self.starts = np.cumsum(self.counts[:, 2]) - self.counts[:, 2]
 
+    def _align(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray] | None:
+        """Groups, counts and links of words that follow each other, or None if their text is not given back."""
+        text = " ".join(words)
+        ids = [np.array(self.first(f" {text}"), np.int64), np.array(self.second(text), np.int64)]
+        if any(b"".join(map(own.__getitem__, i.tolist())) != f" {text}".encode() for own, i in zip(self.bytes_of, ids, strict=True)):
+            return None
+        ends = [np.cumsum(own[i]) for own, i in zip(self.lengths, ids, strict=True)]
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        common = np.intersect1d(*ends, assume_unique=True)
+        ends_group = [np.searchsorted(e, common) for e in ends]
+        links = ids[0][ends_group[0]] << _ID_BITS | ids[1][ends_group[1]]
+        counts = np.column_stack([np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (*ends, common)])
+        # The ids of a group's first side stand before those of its second side.
+        names = np.empty(sum(map(len, ids)), object)
+        for side, other in ((0, 1), (1, 0)):
+            group = np.searchsorted(common, ends[side])
+            before = np.append(0, ends_group[other] + 1)[group + side]
+            own = self.inner[side][ids[side]]
+            own[ends_group[side]] = self.last[side][ids[side][ends_group[side]]]
+            names[np.arange(len(own)) + before] = own
+        last = np.cumsum(counts[:, :2].sum(1))
+        return ["".join(names[a:b])[:-1] for a, b in zip(np.append(0, last).tolist(), last.tolist(), strict=False)], counts, links
+
     def align_texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """For each text (number of first tokens, second tokens and groups), the groups as text, and the linked id pairs.
 
