@@ -18,6 +18,7 @@ from wardhouse.plans import checks as C
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import reports as R
 from wardhouse.plans import warehouse as W
+from wardhouse.plans.lineage import reconcile_sources
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
 from wardhouse.plans.sql_access import data_dictionary
 from wardhouse.sources.layers import Layer, scratch_location
@@ -285,6 +286,13 @@ def warehouse_sql_access(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_dictionary(spark)
 
 
+def warehouse_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and account for every row that facts are made from."""
+    roots = _roots(spark)
+    published = W.full_load(spark, source_dir, roots, DEFAULT_RUN_TS, traced=True)
+    return reconcile_sources(spark, Layer(spark, roots.raw).latest(), published)
+
+
 def append_fact_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observation fact loaded by three appends to one stored table, read back."""
     m = model(spark, source_dir)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.sources.schemas import columns
 
 
-def conform(df: DataFrame, ddl: str, defaults: dict[str, Column] | None = None) -> DataFrame:
+def conform(df: DataFrame, ddl: str, defaults: dict[str, Column] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Select the declared columns in order, cast to their declared types.
 
     Columns absent from ``df`` take their value from ``defaults`` or are NULL
-    of the declared type. Extra columns of ``df`` are dropped. Casts use the
+    of the declared type. Columns in ``keep`` follow if ``df`` has them; other
+    columns of ``df`` are dropped. Casts use the
     session's ANSI semantics, so a value that does not fit fails the job.
     """
     defaults = defaults or {}
@@ -26,4 +29,4 @@ def conform(df: DataFrame, ddl: str, defaults: dict[str, Column] | None = None)
         else:
             expr = F.lit(None)
         out.append(expr.cast(type_).alias(name))
-    return df.select(*out)
+    return df.select(*out, *[c for c in keep if c in present])

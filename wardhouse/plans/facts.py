@@ -5,7 +5,8 @@ left joins from natural to surrogate key (a miss gives a NULL key and keeps
 the row) except where a part is defined by an inner match. No join carries a
 broadcast hint: adaptive execution broadcasts the sides it measures to be
 small at run time (providers, blood items, diagnosis codes), while the date
-dimension, which grows with the data, is joined by shuffle.
+dimension, which grows with the data, is joined by shuffle. If the source rows
+are numbered (``LINEAGE``), every fact keeps the table and number of its row.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.time import at_midnight
 from wardhouse.operators.conform import conform
 from wardhouse.operators.temporal import latest_in_window, lookback_window
-from wardhouse.sources.schemas import FACT_DDL
+from wardhouse.sources.schemas import FACT_DDL, LINEAGE
 
 LOOKBACK_YEARS = 2
 MEASURE_COLUMNS = ("rate", "amount", "originalamount", "originalrate", "patientweight")
@@ -36,6 +37,11 @@ def date_key(df: DataFrame, date_dim: DataFrame, ts, alias: str) -> DataFrame:
     return df.join(dates, ts_col == F.col(f"__{alias}_t"), "left").drop(f"__{alias}_t")
 
 
+def lineage(df: DataFrame) -> list[str]:
+    """The columns of ``df`` that say which source row each row comes from."""
+    return [c for c in LINEAGE if c in df.columns]
+
+
 def blood_events(inputevents: DataFrame, blood_products: DataFrame) -> DataFrame:
     """Input events of blood-product items (repeats kept)."""
     items = blood_products.select("itemid")
@@ -94,8 +100,9 @@ def fact_transfusions(
         F.col("isopenbag").cast("string").alias("valueflag_cd"),
         F.round(F.col("totalamount"), 2).alias("quantity_num"),
         *[v.alias(k) for k, v in measures.items()],
+        *lineage(events),
     )
-    return conform(shaped, FACT_DDL, fact_defaults(run_ts))
+    return conform(shaped, FACT_DDL, fact_defaults(run_ts), keep=LINEAGE)
 
 
 def fact_diagnoses(
@@ -168,8 +175,9 @@ def diagnosis_facts(
         "start_date",
         "end_date",
         F.lit("N").alias("valtype_cd"),
+        *lineage(rows),
     )
-    return conform(shaped, FACT_DDL, fact_defaults(run_ts))
+    return conform(shaped, FACT_DDL, fact_defaults(run_ts), keep=LINEAGE)
 
 
 def latest_chart_dates(admissions: DataFrame, omr: DataFrame, years: int = LOOKBACK_YEARS) -> DataFrame:
@@ -205,14 +213,14 @@ def fact_measurements(
     """
     latest = latest_chart_dates(admissions, omr)
     results = omr.where(F.col("result_name").isNotNull()).select(
-        "subject_id", "chartdate", "result_name", "result_value"
+        "subject_id", "chartdate", "result_name", "result_value", *lineage(omr)
     )
     on_date = latest.join(
         results,
         (latest["subject_id"] == results["subject_id"])
         & (latest["latest_chartdate"] == results["chartdate"]),
         "inner",
-    ).select(latest["hadm_id"], latest["subject_id"], "chartdate", "result_name", "result_value")
+    ).select(latest["hadm_id"], latest["subject_id"], "chartdate", "result_name", "result_value", *lineage(omr))
 
     if provider_scope == "patient":
         keys = ["subject_id"]
@@ -235,8 +243,9 @@ def fact_measurements(
         F.lit(None).cast("bigint").alias("end_date"),
         F.lit("T").alias("valtype_cd"),
         F.col("result_value").alias("tval_char"),
+        *lineage(rows),
     )
-    return conform(shaped, FACT_DDL, fact_defaults(run_ts))
+    return conform(shaped, FACT_DDL, fact_defaults(run_ts), keep=LINEAGE)
 
 
 def fact_observation(parts: list[DataFrame]) -> DataFrame:

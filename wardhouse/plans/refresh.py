@@ -25,6 +25,7 @@ and diagnoses belong to admissions not seen before.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -34,7 +35,9 @@ from pyspark.sql import functions as F
 from wardhouse.operators.keys import surrogate_key
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as X
-from wardhouse.sources.layers import Layer, Publication
+from wardhouse.plans.warehouse import LoadRoots, refresh_publication
+from wardhouse.sources.layers import Layer, Publication, slice_of
+from wardhouse.sources.schemas import STAGING_TABLES
 
 MEASUREMENT_VALTYPE = "T"
 
@@ -99,21 +102,33 @@ def refreshed_dimensions(
     }
 
 
-def refreshed_fact(
-    previous: dict[str, DataFrame],
-    dims: dict[str, DataFrame],
-    sources: dict[str, DataFrame],
-    batch: dict[str, DataFrame],
-    run_ts: datetime,
-) -> DataFrame:
-    """The observation fact after adding ``batch``, with keys from the refreshed ``dims``."""
+@dataclass(frozen=True)
+class FactChanges:
+    """What a batch changes in the fact.
+
+    ``events`` and ``diagnoses`` are source rows that now become facts;
+    ``touched`` (subject_id) are patients whose measurement facts are made anew.
+    """
+
+    events: DataFrame
+    diagnoses: DataFrame
+    touched: DataFrame
+
+    def patients(self) -> DataFrame:
+        """Patients (subject_id) with any changed fact."""
+        return _union([df.select("subject_id") for df in (self.events, self.diagnoses, self.touched)]).distinct()
+
+
+def fact_changes(
+    previous: dict[str, DataFrame], dims: dict[str, DataFrame], sources: dict[str, DataFrame], batch: dict[str, DataFrame]
+) -> FactChanges:
+    """What adding ``batch`` changes in the fact, given the refreshed ``dims``."""
     new_hadm = batch["admissions"].select("hadm_id").distinct()
     old = {t: sources[t].join(new_hadm, "hadm_id", "left_anti") for t in ("inputevents", "diagnoses_icd")}
-    blood, providers, dates = dims["blood_product_dim"], dims["provider_dimension"], dims["date_dimension"]
+    blood = dims["blood_product_dim"]
     newly_blood = blood.select("itemid").join(previous["blood_product_dim"].select("itemid"), "itemid", "left_anti")
 
     events = batch["inputevents"].unionByName(old["inputevents"].join(newly_blood, "itemid", "left_semi"))
-    transfusions = X.fact_transfusions(events, sources["transfers"], blood, providers, dates, run_ts)
 
     codes_all = X.cohort_codes(sources["diagnoses_icd"], sources["inputevents"], blood)
     codes_old = X.cohort_codes(old["diagnoses_icd"], old["inputevents"], previous["blood_product_dim"])
@@ -121,11 +136,24 @@ def refreshed_fact(
     diag_rows = batch["diagnoses_icd"].join(codes_all, "icd_code", "left_semi").unionByName(
         old["diagnoses_icd"].join(new_codes, "icd_code", "left_semi")
     )
+    touched = _union([batch[t].select("subject_id") for t in ("admissions", "transfers", "omr")]).distinct()
+    return FactChanges(events, diag_rows, touched)
+
+
+def refreshed_fact(
+    previous: dict[str, DataFrame],
+    dims: dict[str, DataFrame],
+    sources: dict[str, DataFrame],
+    changes: FactChanges,
+    run_ts: datetime,
+) -> DataFrame:
+    """The observation fact after ``changes``, with keys from the refreshed ``dims``."""
+    blood, providers, dates = dims["blood_product_dim"], dims["provider_dimension"], dims["date_dimension"]
+    transfusions = X.fact_transfusions(changes.events, sources["transfers"], blood, providers, dates, run_ts)
     diag_facts = X.diagnosis_facts(
-        diag_rows, sources["transfers"], sources["admissions"], dims["diagnoses_dimension"], providers, dates, run_ts
+        changes.diagnoses, sources["transfers"], sources["admissions"], dims["diagnoses_dimension"], providers, dates, run_ts
     )
-
-    touched = _union([batch[t].select("subject_id") for t in ("admissions", "transfers", "omr")]).distinct()
+    touched = changes.touched
     measurements = X.fact_measurements(
         sources["omr"].join(touched, "subject_id", "left_semi"),
         sources["admissions"].join(touched, "subject_id", "left_semi"),
@@ -152,7 +180,8 @@ def refreshed_tables(
 ) -> dict[str, DataFrame]:
     """All eight staging tables after adding ``batch``, as lazy frames."""
     dims = refreshed_dimensions(previous, sources, batch, run_ts)
-    return {**dims, "observation_fact": refreshed_fact(previous, dims, sources, batch, run_ts)}
+    changes = fact_changes(previous, dims, sources, batch)
+    return {**dims, "observation_fact": refreshed_fact(previous, dims, sources, changes, run_ts)}
 
 
 def refresh_staging(
@@ -165,18 +194,76 @@ def refresh_staging(
 
     The dimensions are written first and read back, so the fact's key
     lookups read the stored, extended dimensions. The previous publication
-    stays readable until the new one commits.
+    stays readable until the new one commits. If it holds the fact in slices,
+    only slices of patients with changed facts are read and written; the new
+    publication names the others where they are.
     """
     spark = next(iter(sources.values())).sparkSession
     layer = Layer(spark, staging_root)
-    previous = layer.tables()
-    pending = layer.begin()
+    last, pending = layer.latest(), layer.begin()
+    previous = {t: last.read(spark, t) for t in last.paths}
     dims = pending.write_all(refreshed_dimensions(previous, sources, batch, run_ts))
-    fact = refreshed_fact(previous, dims, sources, batch, run_ts)
-    pending.write("observation_fact", fact, sort_by=["concept_cd"])
+    changes = fact_changes(previous, dims, sources, batch)
+    if "observation_fact" not in last.sliced:
+        pending.write("observation_fact", refreshed_fact(previous, dims, sources, changes, run_ts), sort_by=["concept_cd"])
+        return pending.commit()
+    slices = last.sliced["observation_fact"].slices
+    changed = {r["slice"] for r in changes.patients().select(slice_of("subject_id", slices).alias("slice")).distinct().collect()}
+    previous["observation_fact"] = last.read(spark, "observation_fact", only=changed)
+    fact = refreshed_fact(previous, dims, sources, changes, run_ts)
+    pending.write_slices(["observation_fact"], fact, "patient_num", slices, sort_by=["concept_cd"], unchanged=last, changed=changed)
     return pending.commit()
 
 
+def refresh_warehouse(
+    spark: SparkSession, roots: LoadRoots, sources: dict[str, DataFrame], batch: dict[str, DataFrame], run_ts: datetime
+) -> Publication:
+    """Add ``batch`` to the staging tables and to the published warehouse, sharing every unchanged slice of facts."""
+    before = Layer(spark, roots.staging).latest()
+    after = refresh_staging(roots.staging, sources, batch, run_ts)
+    return refresh_publication(spark, roots.warehouse, before, after)
+
+
+def publication_changes(spark: SparkSession, before: Publication, after: Publication, root: str) -> Publication:
+    """Store which rows two publications do not share; one table ``changes_<table>`` for each staging table.
+
+    Each holds the columns of its table but ``update_date``, the number of
+    ``removed`` and of ``added`` copies. Folders that both publications name
+    hold the same rows and are not read.
+    """
+    pending = Layer(spark, root).begin()
+
+    def differing(t: str) -> DataFrame:
+        common = before.parts(t) & after.parts(t)
+        sides = []
+        for pub, removed, added in ((before, 1, 0), (after, 0, 1)):
+            own = {i for i, (path, _) in pub.sliced[t].folders.items() if path not in common} if t in pub.sliced else None
+            rows = pub.read(spark, t, only=own)
+            rows = rows.limit(0) if own is None and common else rows
+            sides.append(rows.drop("update_date").withColumns({"__removed": F.lit(removed), "__added": F.lit(added)}))
+        both = _union(sides)
+        counts = both.groupBy(*[c for c in both.columns if not c.startswith("__")]).agg((F.sum("__added") - F.sum("__removed")).alias("__more"))
+        copies = {"removed": F.greatest(-F.col("__more"), F.lit(0)), "added": F.greatest("__more", F.lit(0))}
+        return counts.where("__more != 0").withColumns(copies).drop("__more")
+
+    pending.write_all({f"changes_{t}": differing(t) for t in STAGING_TABLES})
+    return pending.commit()
+
+
+def change_summary(spark: SparkSession, before: Publication, after: Publication, changes: Publication) -> DataFrame:
+    """Rows before, removed, added and after for each published table."""
+    counts = _union([
+        changes.read(spark, f"changes_{t}").agg(
+            F.lit(t).alias("table_name"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_rows") for c in ("removed", "added")]
+        )
+        for t in STAGING_TABLES
+    ])
+    rows = spark.createDataFrame(
+        [(t, before.row_counts[t], after.row_counts[t]) for t in STAGING_TABLES], "table_name string, rows_before bigint, rows_after bigint"
+    )
+    return rows.join(counts, "table_name").select("table_name", "rows_before", "removed_rows", "added_rows", "rows_after")
+
+
 def key_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Generated keys of dates and providers before and after a refresh, one row per key.
 

@@ -24,9 +24,13 @@ from wardhouse.plans import checks as C
 from wardhouse.plans import reports as R
 from wardhouse.plans.model import STAGING_NAMES, StarModel
 from wardhouse.plans.sql_access import register_views
-from wardhouse.sources.layers import Layer, Publication, at_once
+from wardhouse.sources.layers import Layer, PendingPublication, Publication, at_once
 from wardhouse.sources.schemas import (
+    DIMENSION_TABLES,
     FACT_DDL,
+    FACT_SOURCES,
+    LINEAGE,
+    LINEAGE_DDL,
     SOURCE_DDL,
     SOURCE_KEYS,
     SOURCE_TABLES,
@@ -36,6 +40,7 @@ from wardhouse.sources.tables import read_declared, read_source
 
 log = logging.getLogger(__name__)
 
+FACT = "observation_fact"
 QUARANTINE_PREFIX = "quarantine_"
 
 
@@ -90,41 +95,48 @@ def source_stats(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def ingest_sources(spark: SparkSession, source_dir: str, raw_root: str) -> tuple[Publication, DataFrame]:
+def ingest_sources(spark: SparkSession, source_dir: str, raw_root: str, *, traced: bool = False) -> tuple[Publication, DataFrame]:
     """Land the nine raw tables unchanged in the raw layer and profile them.
 
     Each table is read with its declared schema (a missing or mistyped column
     fails before anything is written), written as Parquet, one folder per
     table, and published atomically. Statistics are computed on the stored
-    copy.
+    copy. With ``traced`` the rows that facts are made from get a number, so
+    that each fact can name its source row.
     """
     layer = Layer(spark, raw_root)
     frames = {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
+    if traced:
+        number = {"source_row": F.monotonically_increasing_id()}
+        frames |= {t: frames[t].withColumns({"source_table": F.lit(t)} | number) for t in FACT_SOURCES}
     pub = layer.publish(frames)
     stored = {name: read_declared(spark, pub.paths[name], SOURCE_DDL[name], name) for name in SOURCE_TABLES}
     stats = reduce(DataFrame.unionByName, [source_stats(n, stored[n]) for n in SOURCE_TABLES])
     return pub, stats
 
 
-def raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
-    """The newest raw publication, read with the declared schemas."""
+def raw_tables(spark: SparkSession, raw_root: str, *, traced: bool = False) -> dict[str, DataFrame]:
+    """The newest raw publication, read with the declared schemas (and the row numbers of a traced one)."""
     pub = Layer(spark, raw_root).latest()
     if pub is None:
         raise FileNotFoundError(f"no raw publication under {raw_root}")
-    return {n: read_declared(spark, pub.paths[n], SOURCE_DDL[n], n) for n in SOURCE_TABLES}
+    number = lambda n: f", {LINEAGE_DDL}" if traced and n in FACT_SOURCES else ""
+    return {n: read_declared(spark, pub.paths[n], SOURCE_DDL[n] + number(n), n) for n in SOURCE_TABLES}
 
 
 # --- staging layer ------------------------------------------------------------
 
 
 def build_staging(
-    sources: dict[str, DataFrame], staging_root: str, run_ts: datetime
+    sources: dict[str, DataFrame], staging_root: str, run_ts: datetime, *, slices: int | None = None
 ) -> Publication:
     """Write the seven dimensions, then the fact built on the stored dimensions.
 
     Dimensions are written first and read back, so the fact's lookups read
     the stored keys instead of recomputing them. The fact is sorted by
     concept within each file so that per-concept reports skip row groups.
+    With ``slices`` it is stored in that many slices of patients, which a later
+    refresh can share.
     """
     spark = next(iter(sources.values())).sparkSession
     pending = Layer(spark, staging_root).begin()
@@ -136,7 +148,10 @@ def build_staging(
     model = model.with_dimensions(stored)
     stored["dim_concept"] = pending.write(STAGING_NAMES["dim_concept"], model.dim_concept)
     model = model.with_dimensions(stored)
-    pending.write("observation_fact", model.fact_observation, sort_by=["concept_cd"])
+    if slices:
+        pending.write_slices(["observation_fact"], model.fact_observation, "patient_num", slices, sort_by=["concept_cd"])
+    else:
+        pending.write("observation_fact", model.fact_observation, sort_by=["concept_cd"])
     return pending.commit()
 
 
@@ -180,7 +195,24 @@ def _failed(flags: dict[str, F.Column]) -> F.Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags.items()]))
 
 
-def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str) -> Publication:
+def _checked(t: str, flagged: DataFrame, columns: list[str], flags: dict[str, F.Column]) -> DataFrame:
+    """Rows with the names of all checks they break."""
+    flags = flags | {"not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}
+    return flagged.select(*columns, _failed(flags).alias(C.FLAG))
+
+
+def _publish_dimensions(staging: dict[str, DataFrame], pending: PendingPublication) -> dict[str, DataFrame]:
+    """Write the dimensions without the rows that break a rule; returns what is published."""
+
+    def split(t: str, key: tuple[str, ...]) -> DataFrame:
+        columns = staging[t].columns
+        checked = _checked(t, C.flag_primary_key(staging[t], key), columns, {"primary_key": F.col("__pk")})
+        return pending.write_split(t, QUARANTINE_PREFIX + t, checked, F.size(C.FLAG) == 0, columns)
+
+    return at_once({t: partial(split, t, key) for t, key in C.PRIMARY_KEYS.items()})
+
+
+def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str, *, slices: int | None = None) -> Publication:
     """Publish the staging tables, setting rows that break a rule aside.
 
     Dimension rows breaking a primary-key, not-null or domain rule are
@@ -189,25 +221,50 @@ def publish_with_quarantine(staging: dict[str, DataFrame], warehouse_root: str)
     dimensions, are quarantined too. A quarantined row is stored once,
     unchanged, with the names of all checks it breaks in ``failed_checks``;
     each staging table gets a ``quarantine_<table>`` companion. Published and
-    quarantined rows add up to the staging rows.
+    quarantined rows add up to the staging rows. With ``slices`` the fact is
+    stored in that many slices of patients (see :func:`refresh_publication`).
     """
     spark = next(iter(staging.values())).sparkSession
     pending = Layer(spark, warehouse_root).begin()
+    published = _publish_dimensions(staging, pending)
+    fact = staging[FACT]
+    shown = [c for c in fact.columns if c not in LINEAGE]
+    checked = _checked(FACT, C.flag_foreign_keys(fact, published), fact.columns, {"foreign_key": F.col("__fk")})
+    names, passed = (FACT, QUARANTINE_PREFIX + FACT), F.size(C.FLAG) == 0
+    if slices:
+        pending.write_slices(names, checked, "patient_num", slices, passed=passed, columns=shown, sort_by=["concept_cd"])
+    else:
+        pending.write_split(*names, checked, passed, shown, ["concept_cd"])
+    return pending.commit()
 
-    def split(t: str, flagged: DataFrame, flags: dict[str, F.Column], sort_by: list[str] | None = None) -> DataFrame:
-        columns = staging[t].columns
-        flags = flags | {"not_null": C.not_null_breaks(t), "domain": C.domain_breaks(t)}
-        checked = flagged.select(*columns, _failed(flags).alias(C.FLAG))
-        return pending.write_split(t, QUARANTINE_PREFIX + t, checked, F.size(C.FLAG) == 0, columns, sort_by)
-
-    published = at_once(
-        {
-            t: partial(split, t, C.flag_primary_key(staging[t], key), {"primary_key": F.col("__pk")})
-            for t, key in C.PRIMARY_KEYS.items()
-        }
+
+def refresh_publication(spark: SparkSession, warehouse_root: str, before: Publication, after: Publication) -> Publication:
+    """Publish refreshed staging tables, writing only what differs from the last publication.
+
+    ``before`` is the staging publication that the warehouse was published
+    from, ``after`` its refresh; both and the warehouse hold the fact in slices.
+    The dimensions are checked and written anew. Of the fact, only slices that
+    the refresh changed are, and slices with facts whose references gained or
+    lost their dimension row. The result equals publishing all of ``after``.
+    """
+    layer = Layer(spark, warehouse_root)
+    last, pending = layer.latest(), layer.begin()
+    published = _publish_dimensions({t: after.read(spark, t) for t in DIMENSION_TABLES}, pending)
+
+    old, new = before.sliced[FACT], after.sliced[FACT]
+    changed = {i for i in old.folders.keys() | new.folders.keys() if old.folders.get(i) != new.folders.get(i)}
+    earlier = {t: last.read(spark, t) for t in DIMENSION_TABLES}
+    unchanged = set(range(new.slices)) - changed
+    for name, there, gone in ((FACT, earlier, published), (QUARANTINE_PREFIX + FACT, published, earlier)):
+        facts = last.read(spark, name, only=unchanged)
+        changed |= C.slices_referring(facts, C.keys_missing(there, gone), "patient_num", new.slices)
+
+    fact = after.read(spark, FACT, only=changed)
+    checked = _checked(FACT, C.flag_foreign_keys(fact, published), fact.columns, {"foreign_key": F.col("__fk")})
+    pending.write_slices(
+        (FACT, QUARANTINE_PREFIX + FACT), checked, "patient_num", new.slices, passed=F.size(C.FLAG) == 0, columns=fact.columns,
+        sort_by=["concept_cd"], unchanged=last, changed=changed,
     )
-    fact = C.flag_foreign_keys(staging["observation_fact"], published)
-    split("observation_fact", fact, {"foreign_key": F.col("__fk")}, sort_by=["concept_cd"])
     return pending.commit()
 
 
@@ -223,18 +280,20 @@ def quarantine_summary(spark: SparkSession, pub: Publication) -> DataFrame:
 
 
 def full_load(
-    spark: SparkSession, source_dir: str, roots: LoadRoots, run_ts: datetime
+    spark: SparkSession, source_dir: str, roots: LoadRoots, run_ts: datetime, *, traced: bool = False
 ) -> Publication:
     """Ingest, stage and publish with quarantine, in that order; returns the warehouse publication.
 
     Any failure stops the load before later steps, so nothing new is
     published by a failed or stopped run. Afterwards the session's SQL names
-    show the new publication (see :mod:`wardhouse.plans.sql_access`).
+    show the new publication (see :mod:`wardhouse.plans.sql_access`). With
+    ``traced`` every fact keeps the table and number of its source row (see
+    :mod:`wardhouse.plans.lineage`).
     """
-    ingest_sources(spark, source_dir, roots.raw)
-    sources = raw_tables(spark, roots.raw)
+    ingest_sources(spark, source_dir, roots.raw, traced=traced)
+    sources = raw_tables(spark, roots.raw, traced=traced)
     build_staging(sources, roots.staging, run_ts)
-    staging = Layer(spark, roots.staging).tables()
+    staging = Layer(spark, roots.staging).tables(traced=traced)
     published = publish_with_quarantine(staging, roots.warehouse)
     register_views(spark, roots.warehouse, sources["admissions"])
     return published

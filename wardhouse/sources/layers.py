@@ -10,24 +10,30 @@ new one, never a mix or a partly written table. A run stopped part way
 leaves folders no manifest names; they are never read, and a rerun writes a
 fresh publication. Nothing is deleted or overwritten in place, so a plan can
 safely read the previous publication of a table while writing the next.
+
+A large table can be stored in slices: the rows of one key always lie in one
+slice, each slice in its own folder. The next publication then writes only the
+slices that change and names the folders of all others again.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.sources.schemas import LINEAGE
+
 MANIFEST_DDL = (
     "publication_id string, committed_at string, table_name string, "
-    "path string, row_count bigint, columns array<string>, number bigint"
+    "path string, row_count bigint, columns array<string>, number bigint, slice int, slices int"
 )
 
 
@@ -62,6 +68,19 @@ def at_once(jobs: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> dict
         return {n: f.result() for n, f in futures.items()}
 
 
+def slice_of(key: str, slices: int) -> Column:
+    """The slice from 0 that a row falls into by its key."""
+    return F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")
+
+
+@dataclass(frozen=True)
+class SlicedTable:
+    """Folder and row count of each slice that has rows, of ``slices`` possible ones."""
+
+    slices: int
+    folders: dict[int, tuple[str, int]]
+
+
 @dataclass(frozen=True)
 class Publication:
     publication_id: str
@@ -70,11 +89,26 @@ class Publication:
     row_counts: dict[str, int]
     columns: dict[str, list[str] | None]
     number: int
+    sliced: dict[str, SlicedTable] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """One table of the publication, without columns that only its storage needs."""
-        stored = spark.read.parquet(self.paths[name])
-        return stored.select(*self.columns[name]) if self.columns[name] else stored
+    def read(self, spark: SparkSession, name: str, *, traced: bool = False, only: Iterable[int] | None = None) -> DataFrame:
+        """One table of the publication, without columns that only its storage needs.
+
+        ``traced`` shows the columns that trace rows to their source. ``only``
+        reads just these slices of a sliced table.
+        """
+        folders = [self.paths[name]]
+        if name in self.sliced:
+            found = self.sliced[name].folders
+            folders = [path for i, (path, _) in sorted(found.items()) if only is None or i in set(only)]
+        # The path of a sliced table holds no rows but its columns, for a selection without any.
+        stored = spark.read.parquet(*folders or [self.paths[name]])
+        shown = self.columns[name]
+        return stored.select(*shown, *[c for c in LINEAGE if traced and c in stored.columns]) if shown else stored
+
+    def parts(self, name: str) -> set[str]:
+        """The folders that hold the table's rows."""
+        return {path for path, _ in self.sliced[name].folders.values()} if name in self.sliced else {self.paths[name]}
 
 
 class Layer:
@@ -113,21 +147,27 @@ class Layer:
             return None
         pub_id = newest["m"]["publication_id"]
         entries = manifest.where(F.col("publication_id") == pub_id).collect()
+        tables = [r for r in entries if r["slice"] is None]
+        sliced = {r["table_name"]: SlicedTable(r["slices"], {}) for r in tables if r["slices"]}
+        for r in entries:
+            if r["slice"] is not None:
+                sliced[r["table_name"]].folders[r["slice"]] = (r["path"], r["row_count"])
         return Publication(
             pub_id,
             newest["m"]["committed_at"],
-            {r["table_name"]: r["path"] for r in entries},
-            {r["table_name"]: r["row_count"] for r in entries},
-            {r["table_name"]: r["columns"] for r in entries},
+            {r["table_name"]: r["path"] for r in tables},
+            {r["table_name"]: r["row_count"] for r in tables},
+            {r["table_name"]: r["columns"] for r in tables},
             newest["m"]["number"] or 0,
+            sliced,
         )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Every table of the newest publication."""
+    def tables(self, *, traced: bool = False) -> dict[str, DataFrame]:
+        """Every table of the newest publication (see :meth:`Publication.read`)."""
         pub = self.latest()
         if pub is None:
             return {}
-        return {name: pub.read(self.spark, name) for name in pub.paths}
+        return {name: pub.read(self.spark, name, traced=traced) for name in pub.paths}
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest publication that contains it."""
@@ -137,6 +177,11 @@ class Layer:
         return pub.read(self.spark, name)
 
 
+def _shown(columns: list[str]) -> list[str] | None:
+    """The columns that readers see, or None for all."""
+    return [c for c in columns if c not in LINEAGE] if set(LINEAGE) & set(columns) else None
+
+
 class PendingPublication:
     """Tables written for a publication that is not yet visible to readers."""
 
@@ -146,6 +191,7 @@ class PendingPublication:
         self.paths: dict[str, str] = {}
         self.counts: dict[str, int] = {}
         self.columns: dict[str, list[str] | None] = {}
+        self.sliced: dict[str, SlicedTable] = {}
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         """Write one table and return it read back from storage.
@@ -160,9 +206,46 @@ class PendingPublication:
         stored = self.layer.spark.read.parquet(path)
         self.paths[name] = path
         self.counts[name] = stored.count()
-        self.columns[name] = None
+        self.columns[name] = _shown(df.columns)
         return stored
 
+    def write_slices(
+        self, names: Sequence[str], df: DataFrame, key: str, slices: int, *, passed: Column | None = None,
+        columns: list[str] | None = None, sort_by: Sequence[str] = (), unchanged: Publication | None = None, changed: Iterable[int] = (),
+    ) -> None:
+        """Write ``df`` in slices by ``key``, as one table or split in two.
+
+        ``names`` holds the table and, with ``passed``, the table of the rows
+        for which it is not true; the first shows only ``columns``. With
+        ``unchanged``, ``df`` has all rows of the ``changed`` slices only, and
+        all other slices stay as that publication stored them.
+        """
+        path = f"{self.layer.root}/{names[0]}/pub={self.publication_id}"
+        marked = df.withColumns({"passed": F.lit(True) if passed is None else F.coalesce(passed, F.lit(False)), "slice": slice_of(key, slices)})
+        # A slice is gathered for few files, but a large one is written by several tasks.
+        gathered = marked.hint("rebalance", "slice").sortWithinPartitions("passed", "slice", *sort_by)
+        gathered.write.mode("errorifexists").partitionBy("passed", "slice").parquet(path)
+        spark = self.layer.spark
+        stored = spark.read.schema(marked.schema).parquet(path)
+        rows = {(r["passed"], r["slice"]): r["count"] for r in stored.groupBy("passed", "slice").count().collect()}
+        kept = set(range(slices)) - set(changed) if unchanged else set()
+        for name, side in zip(names, (True, False), strict=False):
+            own = {i: (f"{path}/passed={str(side).lower()}/slice={i}", n) for (p, i), n in rows.items() if p is side}
+            before = unchanged.sliced[name].folders if unchanged else {}
+            own |= {i: before[i] for i in kept & before.keys()}
+            self.paths[name] = f"{self.layer.root}/{name}/columns={self.publication_id}"
+            spark.createDataFrame([], df.schema).write.parquet(self.paths[name])
+            self.counts[name] = sum(n for _, n in own.values())
+            self.columns[name] = (columns if side else None) or _shown(df.columns) or df.columns
+            self.sliced[name] = SlicedTable(slices, own)
+
+    def share(self, name: str, previous: Publication) -> DataFrame:
+        """Take a table over from an earlier publication without writing it again."""
+        self.paths[name], self.counts[name], self.columns[name] = previous.paths[name], previous.row_counts[name], previous.columns[name]
+        if name in previous.sliced:
+            self.sliced[name] = previous.sliced[name]
+        return previous.read(self.layer.spark, name)
+
     def write_split(
         self, name: str, aside: str, df: DataFrame, passed: Column, columns: list[str], sort_by: list[str] | None = None
     ) -> DataFrame:
@@ -178,7 +261,7 @@ class PendingPublication:
         spark = self.layer.spark
         stored = spark.read.schema(marked.schema).parquet(path)
         rows = {r["passed"]: r["count"] for r in stored.groupBy("passed").count().collect()}
-        for table, side, shown in ((name, True, columns), (aside, False, None)):
+        for table, side, shown in ((name, True, columns), (aside, False, _shown(df.columns))):
             self.paths[table] = f"{path}/passed={str(side).lower()}"
             self.counts[table] = rows.get(side, 0)
             self.columns[table] = shown
@@ -206,10 +289,16 @@ class PendingPublication:
         last = self.layer.latest()
         number = last.number + 1 if last else 1
         committed_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        table = lambda n: self.sliced[n].slices if n in self.sliced else None
         rows = [
-            (self.publication_id, committed_at, n, self.paths[n], self.counts[n], self.columns[n], number)
+            (self.publication_id, committed_at, n, self.paths[n], self.counts[n], self.columns[n], number, None, table(n))
             for n in self.paths
         ]
+        rows += [
+            (self.publication_id, committed_at, n, path, count, None, number, i, own.slices)
+            for n, own in self.sliced.items()
+            for i, (path, count) in own.folders.items()
+        ]
         (
             self.layer.spark.createDataFrame(rows, MANIFEST_DDL)
             .coalesce(1)
@@ -217,5 +306,5 @@ class PendingPublication:
             .json(self.layer.manifest_path)
         )
         return Publication(
-            self.publication_id, committed_at, dict(self.paths), dict(self.counts), dict(self.columns), number
+            self.publication_id, committed_at, dict(self.paths), dict(self.counts), dict(self.columns), number, dict(self.sliced)
         )

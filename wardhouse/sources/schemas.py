@@ -79,6 +79,11 @@ FACT_DDL = (
     "sourcesystem_cd string, upload_id int"
 )
 
+# Where a fact comes from: stored with the facts of a traced load, but not shown as columns of a table.
+LINEAGE_DDL = "source_table string, source_row bigint"
+LINEAGE = ("source_table", "source_row")
+FACT_SOURCES = ("omr", "diagnoses_icd", "inputevents")
+
 DATE_DDL = (
     "date_id bigint, full_date timestamp_ntz, corrected_date timestamp_ntz, "
     "rebased_ts timestamp_ntz, year int, month int, day int, hour int, "
