@@ -47,3 +47,12 @@ def test_start_offset(spark):
     got = surrogate_key(df, ["v"], "k", start=101).orderBy("k").collect()
     assert [r.k for r in got] == list(range(101, 111))
     assert [r.v for r in got] == list(range(10))
+
+
+def test_ranges_are_cut_again_within_themselves(spark):
+    # Most keys share one value, and all names begin alike.
+    names = [f"a common beginning {i % 997:05}" for i in range(2500)] + [None, "a common", "a common beginning 00500é"] + ["a common beginning 00003"] * 500
+    df = spark.createDataFrame(list(enumerate(names)), "id bigint, s string")
+    got = surrogate_key(df, ["s", "id"], "k", rows_per_range=4).orderBy("k").collect()
+    want = sorted(enumerate(names), key=lambda r: (r[1] is not None, (r[1] or "").encode(), r[0]))
+    assert [(r.k, r.id) for r in got] == [(k + 1, i) for k, (i, _) in enumerate(want)]

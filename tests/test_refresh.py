@@ -7,8 +7,12 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.golden import golden_frames
+from tests.test_lifecycle import fresh
+from wardhouse.plans import warehouse as W
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
-from wardhouse.plans.refresh import refreshed_tables
+from wardhouse.plans.refresh import change_summary, publication_changes, refresh_warehouse, refreshed_tables
+from wardhouse.sources.layers import Layer
+from wardhouse.sources.schemas import SOURCE_DDL, STAGING_TABLES
 
 BATCH_ADMISSIONS = (11, 20)
 OMR_CUTOFF = date(2150, 6, 1)
@@ -57,3 +61,45 @@ def test_refresh_matches_full_rebuild(spark):
         assert same_bag(previous[t], refreshed[t].join(previous[t].select(key), key, "left_semi"))
         keys = sorted(r[0] for r in refreshed[t].select(key).collect())
         assert keys == list(range(1, len(keys) + 1))
+
+
+def with_measurement(spark, frames, row):
+    """The tables with one more measurement, and it alone as a batch."""
+    new = spark.createDataFrame([row], SOURCE_DDL["omr"])
+    batch = {t: frames[t].limit(0) for t in ("admissions", "transfers", "icustays", "inputevents", "diagnoses_icd")}
+    return frames | {"omr": frames["omr"].unionByName(new)}, batch | {"omr": new}
+
+
+def test_refreshed_publication_shares_unchanged_slices(spark):
+    roots, frames = W.LoadRoots(fresh()), golden_frames(spark)
+    W.build_staging(frames, roots.staging, DEFAULT_RUN_TS, slices=16)
+    first = W.publish_with_quarantine(Layer(spark, roots.staging).tables(), roots.warehouse, slices=16)
+    assert len(first.parts(W.FACT)) == 2  # two patients
+
+    def refreshed(frames, batch):
+        published = refresh_warehouse(spark, roots, frames, batch, DEFAULT_RUN_TS)
+        whole = W.publish_with_quarantine(Layer(spark, roots.staging).tables(), fresh())
+        for t in whole.paths:
+            assert same_bag(published.read(spark, t), whole.read(spark, t)), t
+            assert published.row_counts[t] == whole.row_counts[t], t
+        return published
+
+    frames, batch = with_measurement(spark, frames, (1, date(2150, 12, 1), 1, "Height (Inches)", "66"))
+    second = refreshed(frames, batch)
+    assert len(first.parts(W.FACT) & second.parts(W.FACT)) == 1
+
+    changes = publication_changes(spark, first, second, fresh())
+    for t in STAGING_TABLES:
+        rows = first.read(spark, t).drop("update_date")
+        change = changes.read(spark, f"changes_{t}")
+        removed, added = (change.where(f"{c} > 0") for c in ("removed", "added"))
+        repeat = lambda df, c: df.withColumn("i", F.explode(F.sequence(F.lit(1), c))).select(rows.columns)
+        assert same_bag(rows.exceptAll(repeat(removed, "removed")).unionAll(repeat(added, "added")), second.read(spark, t).drop("update_date")), t
+    summary = {r["table_name"]: tuple(r)[1:] for r in change_summary(spark, first, second, changes).collect()}
+    assert all(before - removed + added == after for before, removed, added, after in summary.values())
+    assert summary["date_dimension"][1:3] == (0, 1) and summary["observation_fact"][2] > 0 and summary["patients_dimension"][1:3] == (0, 0)
+
+    # A measurement named like an item sets both concepts aside, so the other patient's transfusions lose theirs.
+    third = refreshed(*with_measurement(spark, frames, (1, date(2150, 12, 1), 2, "100", "1")))
+    assert third.row_counts["quarantine_observation_fact"] > second.row_counts["quarantine_observation_fact"]
+    assert not second.parts(W.FACT) & third.parts(W.FACT)

@@ -8,6 +8,7 @@ from datetime import date
 from tests.golden import golden_frames, golden_rows
 from wardhouse.plans import reports as R
 from wardhouse.plans.model import StarModel
+from wardhouse.sources.layers import Layer
 from wardhouse.sources.schemas import SOURCE_DDL
 from wardhouse.streaming import jobs as S
 
@@ -64,3 +65,23 @@ def test_late_older_measurement_never_replaces_newer(spark):
                                      (1, date(2150, 2, 1), 2, "Weight (Lbs)", "147")])
     got = S.latest_measurements(spark, arrivals, f"{work}/out", f"{work}/ck").collect()
     assert [(r.chartdate, r.seq_num, r.result_value) for r in got] == [(date(2150, 2, 1), 2, "147")]
+
+
+def test_a_changed_group_rewrites_one_folder(spark):
+    work = tempfile.mkdtemp(prefix="wardhouse-stream-")
+    arrivals, day = f"{work}/in", date(2150, 2, 1)
+
+    def run():
+        S.latest_measurements(spark, arrivals, f"{work}/out", f"{work}/ck")
+        return Layer(spark, f"{work}/out").latest()
+
+    _arrive(spark, arrivals, "omr", [(patient, day, 1, "Weight (Lbs)", "150") for patient in range(40)])
+    first = run()
+    _arrive(spark, arrivals, "omr", [(7, day, 2, "Weight (Lbs)", "151"), (7, day, 1, None, "a nameless one")])
+    second = run()  # a restart
+    assert len(first.parts("result") - second.parts("result")) == len(second.parts("result") - first.parts("result")) == 1
+    rows = S.current_result(spark, f"{work}/out")
+    assert rows.count() == 41 and {r["result_value"] for r in rows.where("subject_id = 7").collect()} == {"151", "a nameless one"}
+    assert run().publication_id == second.publication_id  # nothing new, nothing written
+    S.merge_groups(rows.where("subject_id = 7"), f"{work}/out", ["subject_id", "result_name"])  # a batch repeated after a stop
+    assert S.current_result(spark, f"{work}/out").count() == 41

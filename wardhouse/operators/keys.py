@@ -4,7 +4,9 @@ A global ``row_number()`` runs in one partition and ``monotonically_increasing_i
 is neither dense nor stable. Instead rows are cut into ranges of the sort key
 whose boundaries come from approximate quantiles (a bounded list of numbers),
 each range is counted, running offsets are taken over that small table, and
-keys are numbered within each range in parallel. Any monotone cut gives the
+keys are numbered within each range in parallel. Many ranges are found in two
+steps, first over all rows and then within each of the first ranges, so no
+task merges quantiles that grow with the table. Any monotone cut gives the
 same numbering as a global sort, so the result does not depend on the
 quantiles, on the file layout or on the partitioning of the input.
 
@@ -15,6 +17,7 @@ and is expanded again by a generator after numbering.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -38,12 +41,19 @@ _LEAD = "__key_lead"
 MIN_RANGES = 256
 
 
-def sortable_number(df: DataFrame, name: str) -> Column:
+def common_start(df: DataFrame, name: str) -> int:
+    """Number of leading UTF-8 bytes that all texts of a column share."""
+    ends = df.agg(F.min(name).alias("low"), F.max(name).alias("high")).first()
+    return len(os.path.commonprefix([(ends[e] or "").encode() for e in ("low", "high")]))
+
+
+def sortable_number(df: DataFrame, name: str, skip: int = 0) -> Column:
     """A double that never decreases as ``name`` increases (for range cuts only).
 
     Times map to seconds since 1970 with their fraction (no time zone involved),
-    dates to days, strings to their first seven UTF-8 bytes read as a big-endian
-    number, which follows the code-point order Spark compares strings in.
+    dates to days, strings to seven UTF-8 bytes read as a big-endian number, which
+    follows the code-point order Spark compares strings in. ``skip`` leaves out
+    that many leading bytes, which must be the same in all strings.
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
@@ -55,7 +65,7 @@ def sortable_number(df: DataFrame, name: str) -> Column:
     elif isinstance(dtype, DateType):
         num = F.unix_date(c)
     elif isinstance(dtype, StringType):
-        hexed = F.rpad(F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14), 14, "0")
+        hexed = F.rpad(F.substring(F.hex(F.encode(c, "UTF-8")), 1 + 2 * skip, 14), 14, "0")
         num = F.conv(hexed, 16, 10).cast("bigint")
     elif isinstance(dtype, (IntegralType, DoubleType, FloatType, DecimalType)):
         num = c
@@ -97,14 +107,10 @@ def surrogate_key(
     else:
         base = df.withColumn(_COPIES, F.lit(1).cast("bigint"))
 
-    base = base.withColumn(_LEAD, sortable_number(df, order[0]))
-    splits = _range_cuts(base, buckets, rows_per_range, relative_error)
-    if len(splits) > 2:
-        cut = Bucketizer(splits=splits, inputCol=_LEAD, outputCol=_BUCKET)
-        base = cut.transform(base).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-    else:
-        base = base.withColumn(_BUCKET, F.lit(0))
-    base = base.drop(_LEAD)
+    # A fixed number of ranges is for few keys, which need no even cuts.
+    skip = common_start(df, order[0]) if buckets is None and isinstance(df.schema[order[0]].dataType, StringType) else 0
+    base = base.withColumn(_LEAD, sortable_number(df, order[0], skip))
+    base = _in_ranges(base, _range_cuts(base, buckets, rows_per_range, relative_error)).drop(_LEAD)
 
     sizes = base.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
     offsets = sizes.select(
@@ -137,19 +143,35 @@ def surrogate_key(
     return keyed.select(F.col(name).cast("bigint").alias(name), *data_cols)
 
 
+def _in_ranges(df: DataFrame, cuts: list[float]) -> DataFrame:
+    """Add the number of the range that each row falls into."""
+    if not cuts:
+        return df.withColumn(_BUCKET, F.lit(0))
+    cut = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=_LEAD, outputCol=_BUCKET)
+    return cut.transform(df).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+
+
 def _range_cuts(df: DataFrame, buckets: int | None, rows_per_range: int, relative_error: float) -> list[float]:
-    """Strictly increasing Bucketizer splits from approximate quantiles."""
+    """Strictly increasing cuts from approximate quantiles.
+
+    Beyond ``MIN_RANGES`` ranges each first range is cut again by quantiles of
+    its own rows. Each quantile summary then has the size that a range's share
+    of the cuts needs, and the summaries of different ranges merge in parallel.
+    """
 
-    def quantiles(ranges: int):
+    def quantiles(rows: DataFrame, ranges: int, *within: str) -> list:
         probs = [i / ranges for i in range(1, ranges)]
         accuracy = max(10 * ranges, int(1 / relative_error))
-        return df.agg(F.percentile_approx(_LEAD, probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
+        return rows.groupBy(*within).agg(F.percentile_approx(_LEAD, probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).collect()
+
+    def distinct(found: list) -> list[float]:
+        return sorted({float(v) for r in found for v in r["q"] or [] if v is not None and abs(v) != float("inf")})
 
     if buckets is not None and buckets <= 1:
-        return [float("-inf"), float("inf")]
-    row = quantiles(buckets or MIN_RANGES)
-    if buckets is None and (wanted := -(-row["n"] // rows_per_range)) > MIN_RANGES:
-        row = quantiles(wanted)
-    points = sorted({float(v) for v in (row["q"] or []) if v is not None})
-    points = [p for p in points if p not in (float("inf"), float("-inf"))]
-    return [float("-inf"), *points, float("inf")]
+        return []
+    first = quantiles(df, buckets or MIN_RANGES)
+    cuts = distinct(first)
+    more = -(-first[0]["n"] // (rows_per_range * MIN_RANGES))
+    if buckets is None and more > 1:
+        cuts = sorted({*cuts, *distinct(quantiles(_in_ranges(df, cuts), more, _BUCKET))})
+    return cuts

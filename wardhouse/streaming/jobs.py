@@ -10,15 +10,17 @@ stopped, so no row is lost or counted twice across restarts.
 Appending jobs write through Spark's file sink, whose commit log makes each
 micro-batch appear exactly once. Jobs that maintain a current result keep
 it in streaming state (no watermark, because rows may arrive arbitrarily
-late and none may be dropped) and publish the complete result of every
-micro-batch as one atomic publication of a :class:`Layer`; readers see the
-latest complete result. Static inputs (dimensions, transfers) are built
+late and none may be dropped). Every micro-batch hands over only the groups it
+changed; they are merged into the slices of the stored result that hold them
+and published atomically in a :class:`Layer`, while all other slices stay as
+they are. Readers see the latest complete result. Static inputs (dimensions, transfers) are built
 from the complete data and stored before the stream starts, so each
 micro-batch joins stored tables instead of recomputing them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +32,11 @@ from wardhouse.operators.conform import conform
 from wardhouse.operators.joins import broadcast_if_small
 from wardhouse.plans.facts import MEASURE_COLUMNS, admit_transfers, fact_defaults
 from wardhouse.plans.reports import DEFAULT_PRODUCT, REPORT_COLUMNS
-from wardhouse.sources.layers import Layer
+from wardhouse.sources.layers import Layer, slice_of
 from wardhouse.sources.schemas import FACT_DDL, SOURCE_DDL
 
-RESULT = "result"
+RESULT, CHANGED = "result", "changed_groups"
+RESULT_SLICES = 32
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -59,13 +62,34 @@ def _append(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return _run(stream.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
 
 
-def _publish_complete(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    """Maintain ``stream``'s complete result, publishing it atomically every micro-batch."""
+def merge_groups(batch: DataFrame, out_root: str, keys: Sequence[str], slices: int = RESULT_SLICES) -> None:
+    """Replace or add the groups of ``batch`` in the stored result, writing only the slices they fall into.
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        Layer(batch.sparkSession, out_root).publish({RESULT: batch})
-
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    ``keys`` identify a group; the first decides its slice. Merging the same
+    batch again changes nothing, so a batch repeated after a stop does no harm.
+    The groups of the newest batch are published too, for those who follow it.
+    """
+    spark = batch.sparkSession
+    layer = Layer(spark, out_root)
+    last, pending = layer.latest(), layer.begin()
+    groups = pending.write(CHANGED, batch)
+    rows, changed = groups, set()
+    if last:
+        slices = last.sliced[RESULT].slices
+        changed = {r["slice"] for r in groups.select(slice_of(keys[0], slices).alias("slice")).distinct().collect()}
+        if not changed:
+            return
+        both = last.read(spark, RESULT, only=changed).withColumn("__new", F.lit(0)).unionByName(groups.withColumn("__new", F.lit(1)))
+        newest = both.groupBy(*keys).agg(F.max_by(F.struct(*groups.columns), "__new").alias("__row"))
+        rows = newest.select("__row.*")
+    pending.write_slices([RESULT], rows, keys[0], slices, unchanged=last, changed=changed)
+    pending.commit()
+
+
+def _maintain(stream: DataFrame, out_root: str, checkpoint: str, keys: Sequence[str]) -> StreamingQuery:
+    """Keep ``stream``'s result current, one atomic publication for each micro-batch."""
+    merge = lambda batch, _batch_id: merge_groups(batch, out_root, keys)
+    return _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def current_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -171,7 +195,7 @@ def transfusion_report(
         F.sum("quantity_num").alias("total_product_to_admission_ml"),
         F.sum(minutes_between("__s", "__e")).alias("__minutes"),
     )
-    _publish_complete(totals, out_root, checkpoint)
+    _maintain(totals, out_root, checkpoint, ["encounter_num"])
     return report_view(current_result(spark, out_root))
 
 
@@ -195,7 +219,7 @@ def hourly_blood_volume(
     hourly = blood.groupBy(F.window("starttime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("totalamount").alias("total_ml")
     ).select(F.col("w.start").alias("window_start"), "events", "total_ml")
-    _publish_complete(hourly, out_root, checkpoint)
+    _maintain(hourly, out_root, checkpoint, ["window_start"])
     return current_result(spark, out_root)
 
 
@@ -209,7 +233,7 @@ def latest_measurements(spark: SparkSession, arrivals: str, out_root: str, check
     latest = omr.groupBy("subject_id", "result_name").agg(
         F.max(F.struct("chartdate", "seq_num", "result_value")).alias("__v")
     ).select("subject_id", "result_name", "__v.chartdate", "__v.seq_num", "__v.result_value")
-    _publish_complete(latest, out_root, checkpoint)
+    _maintain(latest, out_root, checkpoint, ["subject_id", "result_name"])
     return current_result(spark, out_root)
 
 
@@ -232,7 +256,7 @@ def unit_daily_arrivals(spark: SparkSession, arrivals: str, out_root: str, check
     per_stay = moves.groupBy("careunit", F.to_date("intime").alias("day"), "hadm_id").agg(
         F.count(F.lit(1)).alias("movements")
     )
-    _publish_complete(per_stay, out_root, checkpoint)
+    _maintain(per_stay, out_root, checkpoint, ["hadm_id", "careunit", "day"])
     return (
         current_result(spark, out_root)
         .groupBy("careunit", "day")
