@@ -11,6 +11,7 @@ from tests.test_lifecycle import fresh
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
 from wardhouse.plans.refresh import change_summary, publication_changes, refresh_warehouse, refreshed_tables
+from wardhouse.plans.sketches import patients_per_concept, update_patient_sketches
 from wardhouse.sources.layers import Layer
 from wardhouse.sources.schemas import SOURCE_DDL, STAGING_TABLES
 
@@ -76,6 +77,9 @@ def test_refreshed_publication_shares_unchanged_slices(spark):
     first = W.publish_with_quarantine(Layer(spark, roots.staging).tables(), roots.warehouse, slices=16)
     assert len(first.parts(W.FACT)) == 2  # two patients
 
+    sketched = fresh()
+    update_patient_sketches(spark, first, sketched)
+
     def refreshed(frames, batch):
         published = refresh_warehouse(spark, roots, frames, batch, DEFAULT_RUN_TS)
         whole = W.publish_with_quarantine(Layer(spark, roots.staging).tables(), fresh())
@@ -88,6 +92,10 @@ def test_refreshed_publication_shares_unchanged_slices(spark):
     second = refreshed(frames, batch)
     assert len(first.parts(W.FACT) & second.parts(W.FACT)) == 1
 
+    # Sketches of a folder that stays are taken over, and small groups are counted exactly.
+    counts = {tuple(r) for r in patients_per_concept(update_patient_sketches(spark, second, sketched)).collect()}
+    assert counts == {tuple(r) for r in second.read(spark, W.FACT).groupBy("concept_cd").agg(F.count_distinct("patient_num")).collect()}
+
     changes = publication_changes(spark, first, second, fresh())
     for t in STAGING_TABLES:
         rows = first.read(spark, t).drop("update_date")

@@ -9,6 +9,8 @@ what they wrote or read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.keys import surrogate_key
@@ -137,7 +139,7 @@ def fact_diagnoses_transfused_cohort(spark: SparkSession, source_dir: str) -> Da
 
 def fact_transfusions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfusion facts: blood-product events with unit, dates and rounded measures."""
-    return model(spark, source_dir).fact_transfusions
+    return keyed_model(spark, source_dir).fact_transfusions
 
 
 def fact_observation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,7 +297,7 @@ def warehouse_source_reconciliation(spark: SparkSession, source_dir: str) -> Dat
 
 def append_fact_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observation fact loaded by three appends to one stored table, read back."""
-    m = model(spark, source_dir)
+    m = keyed_model(spark, source_dir)
     path = scratch_location(spark, "fact-appends")
     return W.append_fact_parts(m.fact_parts(), path)
 
@@ -391,6 +393,24 @@ def admission_research_table(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def transfusion_matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each transfused intensive-care admission with a similar one without transfusion."""
+    m = model(spark, source_dir)
+    tables = (m.src[t] for t in ("patients", "admissions", "icustays", "inputevents"))
+    return A.transfusion_matched_controls(*tables, m.dim_blood_product)
+
+
+def cohort_search(
+    spark: SparkSession, source_dir: str,
+    wanted: Sequence[str] = ("Packed Red Blood Cells", "Chronic", "Blood Pressure"), unwanted: Sequence[str] = ("Platelets",),
+) -> DataFrame:
+    """Admissions in the published warehouse with facts of all wanted and no unwanted kinds."""
+    roots = _roots(spark)
+    W.build_staging(load_sources(spark, source_dir), roots.staging, DEFAULT_RUN_TS)
+    published = W.publish_with_quarantine(Layer(spark, roots.staging).tables(), roots.warehouse)
+    return A.cohort_search(*(published.read(spark, t) for t in ("observation_fact", "concept_dimension")), wanted, unwanted)
+
+
 def mortality_after_transfusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-hospital death rate of admissions given each blood product."""
     m = model(spark, source_dir)

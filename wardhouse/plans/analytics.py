@@ -7,6 +7,9 @@ under an order category containing 'blood').
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -581,3 +584,58 @@ def dim_provider_case_blind(transfers: DataFrame) -> DataFrame:
     keyed = surrogate_key(merged, ["folded"], "provider_cd", buckets=16)
     return keyed.select("provider_cd", F.lit("admit").alias("eventtype"), "careunit", "variants")
 
+
+
+# --- cohorts ------------------------------------------------------------------
+
+
+def transfusion_matched_controls(
+    patients: DataFrame, admissions: DataFrame, icustays: DataFrame, inputevents: DataFrame, blood_products: DataFrame
+) -> DataFrame:
+    """Each transfused intensive-care admission with a similar one without transfusion.
+
+    Similar admissions agree in gender, ten years of age and admission type.
+    Among them the first case gets the first control, the second the second,
+    and so on by admission time, so no control is used twice. The order is
+    counted within days, so a large group of similar admissions is never
+    sorted in one task.
+    """
+    alike = ["gender", "age_from", "admission_type"]
+    age_from = (F.floor(F.col("anchor_age") / 10) * 10).cast("int").alias("age_from")
+    transfused = blood_events(inputevents, blood_products).select("hadm_id", F.lit(True).alias("transfused")).distinct()
+    stays = (
+        admissions.join(icustays.select("hadm_id"), "hadm_id", "left_semi")
+        .join(patients.select("subject_id", "gender", age_from), "subject_id")
+        .join(transfused, "hadm_id", "left")
+        .select("hadm_id", "admittime", *alike, F.col("deathtime").isNotNull().alias("died"), F.coalesce("transfused", F.lit(False)).alias("transfused"))
+    )
+    order = [F.col("admittime"), F.col("hadm_id")]
+    placed = count_before(stays, [*alike, "transfused"], "admittime", F.lit(1), order, "place")
+    controls = placed.where(~F.col("transfused")).select(*alike, "place", F.col("hadm_id").alias("control_hadm_id"), F.col("died").alias("control_died"))
+    return placed.where("transfused").join(controls, [*alike, "place"], "left").select(
+        "hadm_id", "control_hadm_id", *alike, "died", "control_died"
+    )
+
+
+def cohort_search(fact: DataFrame, concepts: DataFrame, wanted: Sequence[str], unwanted: Sequence[str] = ()) -> DataFrame:
+    """Admissions with facts of every wanted kind and of no unwanted one.
+
+    A kind is the beginning of concept names, compared exactly. The kinds of
+    each concept are settled first, so facts are joined once however many kinds
+    are asked for. ``matching_facts`` counts the facts of any wanted kind; with
+    nothing wanted the unwanted kinds alone decide and it is 0.
+    """
+    kinds = {f"kind_{i}": b for i, b in enumerate([*wanted, *unwanted])}
+    needed, barred = list(kinds)[: len(wanted)], list(kinds)[len(wanted) :]
+    named = concepts.groupBy("concept_cd").agg(
+        F.lit(True).alias("known"), *[F.bool_or(F.coalesce(F.startswith("name_char", F.lit(b)), F.lit(False))).alias(k) for k, b in kinds.items()]
+    )
+    of_kind = reduce(lambda a, b: a | b, [F.col(k) for k in kinds], F.lit(False))
+    # Without a wanted kind, admissions whose facts match nothing count too.
+    marked = fact.select("encounter_num", "patient_num", "concept_cd").join(named.where(of_kind), "concept_cd", "inner" if wanted else "left")
+    any_wanted = reduce(lambda a, b: a | b, [F.col(k) for k in needed], F.lit(False))
+    found = marked.groupBy("encounter_num", "patient_num").agg(
+        F.count_if(any_wanted).alias("matching_facts"), *[F.coalesce(F.bool_or(k), F.lit(False)).alias(k) for k in kinds]
+    )
+    fits = reduce(lambda a, b: a & b, [*[F.col(k) for k in needed], *[~F.col(k) for k in barred]], F.lit(True))
+    return found.where(fits).select("encounter_num", "patient_num", "matching_facts")
