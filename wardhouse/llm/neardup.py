@@ -28,6 +28,8 @@ from wardhouse.llm.storage import stored
 BANDS, ROWS = 32, 6
 # Counters by which shingles are ordered from rare to frequent; shingles may share one.
 COUNTERS = 1 << 18
+# Sets meet only if their sizes fall into the same band; each band is larger than the last by this factor.
+SIZE_STEP = 1.12
 
 
 def near_duplicates(
@@ -126,19 +128,40 @@ def _across_components(members: DataFrame, components: DataFrame, shingles: Data
     parted = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     nodes = labelled.join(parted, "bucket", "left_semi").select("node", "component").distinct()
     first = stored(_rarest(shingles.join(nodes, "node"), _frequencies(shingles), similarity), "rarest")
+    return stored(candidates(first, similarity), "pairs")
+
+
+def candidates(first: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of different components that meet on one of their rarest shingles and can be similar enough.
+
+    ``first`` has node, component, size, place and shingle, with places from 0
+    in an order of shingles that is the same for all sets. The smaller set of a
+    pair needs a larger part of its own, so fewer of its shingles count. Texts
+    that only share a template therefore rarely meet on it, and those that do
+    meet only sets of a fitting size.
+    """
     # One side of a pair is always outside the largest component of a shingle, so that one is never joined with itself.
     shared = (
         first.groupBy("shingle", "component").count()
         .groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).getField("component").alias("largest"))
         .where("parts > 1").select("shingle", "largest")
     )
-    first = stored(first.join(shared, "shingle"), "shared")
-    x, y = first.where("component != largest").alias("x"), first.alias("y")
+    first = stored(first.join(shared, "shingle").withColumn("outside", F.expr("component != largest")), "shared")
     percent = round(100 * similarity)
-    enough = (100 + percent) * F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= percent * F.expr("x.size + y.size")
-    once = F.expr("x.component != y.component and (y.component = y.largest or x.node < y.node)")
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & once & enough)
-    return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "pairs")
+    # The other set can be no larger than this if the two share nothing before the shingle.
+    first = first.withColumn("limit", F.expr(f"(100 + {percent}) * (size - place) div {percent} - size"))
+    band = lambda size: F.floor(F.log(size) / F.lit(np.log(SIZE_STEP)))
+    smaller = first.where("limit >= size").withColumn("band", band(F.col("size"))).alias("y")
+    least, most = F.expr(f"ceil({percent} * size / 100)"), F.least("size", "limit")
+    larger = (
+        first.where(least <= most).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+        .withColumn("other_outside", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+        .alias("x")
+    )
+    met = F.expr("x.shingle = y.shingle and x.band = y.band and x.other_outside = y.outside")
+    once = F.expr("x.component != y.component and (x.size > y.size or x.size = y.size and x.node < y.node)")
+    pairs = larger.join(smaller, met & once & F.expr("y.size <= x.limit and x.size <= y.limit"))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def _frequencies(shingles: DataFrame) -> np.ndarray:
