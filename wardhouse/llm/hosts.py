@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wardhouse.llm.storage import stored
 
 DAMPING = 0.85
-MAX_ROUNDS = 30
 TOLERANCE = 1e-6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,7 +87,8 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     ``seeds`` has host and kind ("trust" or "distrust"), ``links`` source and
     target. In each round a host keeps its share as a seed and passes the rest
-    on in equal parts, until no score changes by more than ``TOLERANCE``.
+    on in equal parts, until no score changes by more than ``TOLERANCE``. All
+    changes together shrink by ``DAMPING`` in each round, so this always ends.
     """
     ways = links.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")),
@@ -98,7 +98,7 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     ways = stored(ways.join(parts, ["kind", "host"]), "ways")
     start = stored(seeds.select("kind", "host", F.lit(1.0).alias("score")), "seeds")
     scores = start
-    for _ in range(MAX_ROUNDS):
+    while True:
         passed = scores.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") / F.col("parts") * DAMPING).alias("score"))
         kept = start.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
         new = kept.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
