@@ -22,6 +22,8 @@ from wardhouse.llm.storage import stored
 
 SAMPLE_ROWS = 12_288
 MAX_TERMS = 512
+# The terms among which pairs are searched, and the evidence that a pair needs (a likelihood ratio, as squared deviations).
+PAIR_TERMS, PAIR_EVIDENCE = 2048, 36.0
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (3, 4, 5, 6)
 _CACHED_WORDS = 200_000
@@ -74,9 +76,12 @@ class FactorizationMachine:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS, max_terms: int = MAX_TERMS) -> FactorizationMachine:
     """Fit on at most ``sample_rows`` rows of ``labels`` (doc_id, ``label_col`` 0 or 1), drawn by hash.
 
-    The ``max_terms`` terms that depart most from the general rate of toxic
-    documents enter the model. Other labels and nulls are left out; without
-    labels the score is one half everywhere.
+    Two groups of at most ``max_terms`` terms enter the model: those that depart
+    most from the general rate of toxic documents, and those of pairs that are
+    toxic together far more often than either term is, however harmless each is
+    alone. Pairs are searched among the ``PAIR_TERMS`` terms that most toxic
+    texts of the sample hold. Other labels and nulls are left out; without
+    labels the score is one half everywhere. Null texts count as empty.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label"))
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
@@ -90,19 +95,53 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     rate = (toxic + 1) / (n + 2)
     departs = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    selected = (
-        sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-        .where(F.col("n") >= 4).withColumn("z", departs).where(F.abs("z") >= 5)
-        .orderBy(F.desc(F.abs("z")), "term").limit(max_terms)
+    counts = stored(
+        sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where("n >= 4"),
+        "term-counts",
     )
-    chosen = np.sort(np.array([r["term"] for r in selected.select("term").collect()], np.int64))
-    rows = sample.select("label", F.array_intersect("terms", F.lit(chosen.tolist()).cast("array<long>")).alias("terms")).collect()
-    x, y = np.zeros((len(rows), len(chosen)), np.float32), np.array([r["label"] for r in rows], np.float32)
-    for i, r in enumerate(rows):
-        x[i, np.searchsorted(chosen, r["terms"])] = 1
+    alone = _terms(counts.withColumn("z", departs).where(F.abs("z") >= 5).orderBy(F.desc(F.abs("z")), "term").limit(max_terms))
+    common = _terms(counts.where((F.col("toxic") >= 4) & (F.col("n") < n)).orderBy(F.desc("toxic"), "term").limit(PAIR_TERMS))
+    together = common[_interacting(*_positions(sample, common), len(common), max_terms)]
+    chosen = np.union1d(alone, together)
+    rows, y = _positions(sample, chosen)
+    x = np.zeros((len(rows), len(chosen)), np.float32)
+    for i, present in enumerate(rows):
+        x[i, present] = 1
     return FactorizationMachine.fit(chosen, x, y)
 
 
+def _terms(selected: DataFrame) -> np.ndarray:
+    return np.sort(selected.select("term").toArrow().column("term").to_numpy().astype(np.int64))
+
+
+def _positions(sample: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each row of the sample, the places in ``terms`` that it holds, and its label."""
+    held = F.array_intersect("terms", F.lit(terms.tolist()).cast("array<long>"))
+    rows = sample.orderBy("doc_id").select("label", held.alias("terms")).toArrow()
+    return [np.searchsorted(terms, r.values.to_numpy()) for r in rows.column("terms")], rows.column("label").to_numpy().astype(np.float32)
+
+
+def _interacting(rows: list[np.ndarray], y: np.ndarray, size: int, most: int) -> np.ndarray:
+    """Places of at most ``most`` terms whose pairs are toxic far more often than the two terms are."""
+    both, toxic = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
+    for start in range(0, len(rows), 1024):
+        block = np.zeros((min(1024, len(rows) - start), size), np.float32)
+        for i, present in enumerate(rows[start : start + 1024]):
+            block[i, present] = 1
+        both += block.T @ block
+        of_toxic = block[y[start : start + 1024] == 1]
+        toxic += of_toxic.T @ of_toxic
+    rates = (toxic.diagonal() + 0.5) / (both.diagonal() + 1)
+    strongest = np.zeros(size)
+    for i in range(size):
+        n, k, expected = both[i].astype(float), toxic[i].astype(float), np.maximum(rates, rates[i])
+        share = k / np.maximum(n, 1)
+        evidence = 2 * (k * np.log(np.maximum(share, 1e-9) / expected) + (n - k) * np.log(np.maximum(1 - share, 1e-9) / (1 - expected)))
+        strongest[i] = np.max(evidence, where=share > expected, initial=0)
+    order = np.lexsort((np.arange(size), -strongest))[:most]
+    return order[strongest[order] >= PAIR_EVIDENCE]
+
+
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score) of every whole text; a null text counts as empty. Other columns are ignored."""
     places = {int(t): i for i, t in enumerate(model.terms)}
