@@ -2,13 +2,15 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. They are the seeds of a bootstrap: the labels written before them
-("phone:", "card no =") become patterns, patterns and the values they introduce
-score each other over a few rounds in Spark, and patterns that keep introducing
-personal data then find values whose form alone says nothing.
+("phone:", "card no =") and the words around them ("call me on", "is my number")
+become patterns, patterns and the values beside them score each other in Spark
+until the scores settle, and patterns that keep company with personal data then
+find values whose form alone says nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from wardhouse.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_PATTERNS = 10_000
-ROUNDS = 3
+MAX_PATTERNS = 100_000
+# What a value found by a pattern is worth to other patterns, against 1 for a value of known form.
+TRUST = 0.8
+SETTLED = 0.01
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -32,6 +36,9 @@ _DIGIT = re.compile(r"[0-9]")
 _VALUE = re.compile(r"(?<![\w@.+-])[A-Z]{0,3}[0-9][0-9A-Za-z.+-]{4,}")
 # The one or two words before a value, if a colon, equals or number sign ends them.
 _LABEL = re.compile(r"((?:[^\W\d_]{2,20}[ .]{0,2}){1,2})[ ]?[:=#][ \"']{0,2}$")
+# The two words right before a value, and right after it.
+_BEFORE = re.compile(r"(?<![^\W_])([^\W\d_]{1,20})\s([^\W\d_]{1,20})\s[\"'(]?$")
+_AFTER = re.compile(r"[\"')]?\s([^\W\d_]{1,20})\s([^\W\d_]{1,20})(?![^\W_])")
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -69,29 +76,39 @@ def _is_card(match: str) -> bool:
     return 14 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
-def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, label) of values with a digit that follow a label."""
+def other_values(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, list[str]]]:
+    """(start, end, contexts) of values with a digit that have a context and touch no known span."""
     if not _DIGIT.search(text):
         return
     for m in _VALUE.finditer(text):
-        if label := label_before(text, m.start()):
-            yield m.start(), m.end(), label
-
-
-def label_before(text: str, start: int) -> str | None:
-    m = _LABEL.search(text[max(0, start - 48) : start])
-    return " ".join(m[1].lower().replace(".", " ").split()) if m else None
-
-
-def learn_patterns(docs: DataFrame, *, text_col: str = "text", min_seeds: int = 5, confidence: float = 0.8) -> dict[str, str]:
-    """Labels that introduce personal data, each with its most frequent kind.
-
-    The graph links labels to the values they introduce. A value found by its
-    form has score 1. In each round a label scores the mean of its values, where
-    any other value scores the best of its other labels: a label never confirms
-    itself. A label is kept if it
-    introduces ``min_seeds`` different known values and scores ``confidence``;
-    at most ``MAX_PATTERNS``, by number of values, become part of the model.
+        if (found := contexts(text, *m.span())) and not any(m.start() < y and x < m.end() for x, y, _ in known):
+            yield *m.span(), found
+
+
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """What stands around a value: its label, as in "phone", or else the words before it ("me on _"), and those after it ("_ is my")."""
+    before, found = text[max(0, start - 48) : start], []
+    if m := _LABEL.search(before):
+        found.append(" ".join(m[1].lower().replace(".", " ").split()))
+    elif m := _BEFORE.search(before):
+        found.append(f"{m[1]} {m[2]} _".lower())
+    if m := _AFTER.match(text, end):
+        found.append(f"_ {m[1]} {m[2]}".lower())
+    return found
+
+
+def learn_patterns(docs: DataFrame, *, text_col: str = "text", min_seeds: int = 5, confidence: float = 0.8, max_patterns: int = MAX_PATTERNS) -> dict[str, str]:
+    """Contexts that keep company with personal data, each with its most frequent kind.
+
+    The graph links contexts to the values in them. A value found by its form
+    has score 1. In each round a context scores the mean of its values, where
+    any other value scores ``TRUST`` times the best of its other contexts on the
+    same side: a context never confirms itself, nor do the words before and
+    after one value confirm each other. A context is kept if it scores
+    ``confidence`` and holds ``min_seeds`` different seeds: values of known form,
+    or found by another context of that confidence. Scores only rise, and rounds
+    end when they settle. The model holds the ``max_patterns`` contexts with most
+    seeds; a warning says if there are more. Null and empty texts have no values.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,31 +117,38 @@ def learn_patterns(docs: DataFrame, *, text_col: str = "text", min_seeds: int =
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 known = known_spans(text)
-                taken = [(a, b) for a, b, _ in known]
-                out += [(label, text[a:b], kind) for a, b, kind in known if (label := label_before(text, a))]
-                out += [(label, text[a:b], None) for a, b, label in labelled_values(text) if not any(a < y and x < b for x, y in taken)]
+                around = [(a, b, kind, contexts(text, a, b)) for a, b, kind in known] + [(a, b, None, c) for a, b, c in other_values(text, known)]
+                # Each side of a value is a node of its own.
+                out += [(label, f"{label[0] == '_':d}{text[a:b]}", kind) for a, b, kind, found in around for label in found]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*out) if out else ([], [], []))], ["label", "value", "kind"])
 
-    graph = stored(docs.select(F.col(text_col).alias("text")).mapInArrow(rows, "label string, value string, kind string").distinct(), "labels")
-    known = graph.groupBy("value").agg(F.max("kind").isNotNull().alias("known"))
-    graph = stored(graph.join(known, "value"), "known-labels")
-    scored = graph.withColumn("score", F.col("known").cast("double"))
-    for _ in range(ROUNDS):
+    graph = stored(docs.select(F.col(text_col).alias("text")).mapInArrow(rows, "label string, value string, kind string").distinct(), "contexts")
+    known = graph.groupBy("value").agg(F.max("kind").alias("form"))
+    graph = stored(graph.join(known, "value").select("label", "value", "form").distinct(), "known-values")
+    scored = graph.select("label", F.col("form").isNotNull().cast("double").alias("score"), F.col("form").alias("kind"))
+    last = (0, 0.0)
+    while True:
         labels = stored(
-            scored.groupBy("label").agg(
-                F.avg("score").alias("confidence"), F.count_if(F.col("kind").isNotNull()).alias("seeds"), F.mode("kind").alias("most")
-            ).where(F.col("seeds") >= min_seeds),
-            "scored-labels",
+            scored.groupBy("label").agg(F.avg("score").alias("confidence"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("most")).where(F.col("seeds") >= min_seeds),
+            "scored-contexts",
         )
-        held = graph.where("not known").join(labels.select("label", "confidence"), "label")
-        best = held.groupBy("value").agg(F.max(F.struct("confidence", "label")).alias("best"))
-        second = held.join(best, "value").where("label != best.label").groupBy("value").agg(F.max("confidence").alias("second"))
-        others = F.when(F.col("label") == F.col("best.label"), F.col("second")).otherwise(F.col("best.confidence"))
-        scored = graph.join(best.join(second, "value", "left"), "value", "left").withColumn(
-            "score", F.when(F.col("known"), 1.0).otherwise(F.coalesce(others, F.lit(0.0)))
+        n, total = labels.agg(F.count("*"), F.coalesce(F.sum("confidence"), F.lit(0.0))).first()
+        if n == last[0] and total - last[1] <= SETTLED:
+            break
+        last = (n, total)
+        held = graph.where("form is null").join(labels, "label").select("value", F.struct("confidence", "label", "most").alias("by"))
+        best = held.groupBy("value").agg(F.max("by").alias("best"))
+        second = held.join(best, "value").where("by.label != best.label").groupBy("value").agg(F.max("by").alias("second"))
+        other = F.when(F.col("label") == F.col("best.label"), F.col("second")).otherwise(F.col("best"))
+        scored = graph.join(best.join(second, "value", "left"), "value", "left").withColumn("other", other).select(
+            "label",
+            F.when(F.col("form").isNotNull(), 1.0).otherwise(F.coalesce(F.col("other.confidence") * TRUST, F.lit(0.0))).alias("score"),
+            F.coalesce("form", F.when(F.col("other.confidence") >= confidence, F.col("other.most"))).alias("kind"),
         )
-    kept = labels.where(F.col("confidence") >= confidence).orderBy(F.desc("seeds"), "label").limit(MAX_PATTERNS)
-    return {r["label"]: r["most"] for r in kept.collect()}
+    kept = labels.where(F.col("confidence") >= confidence).orderBy(F.desc("seeds"), "label").limit(max_patterns + 1).collect()
+    if len(kept) > max_patterns:
+        logging.getLogger(__name__).warning("more than %d contexts of personal data; those with fewest seeds are left out", max_patterns)
+    return {r["label"]: r["most"] for r in kept[:max_patterns]}
 
 
 def all_spans(text: str, patterns: dict[str, str]) -> tuple[list, list]:
@@ -132,8 +156,8 @@ def all_spans(text: str, patterns: dict[str, str]) -> tuple[list, list]:
     known = known_spans(text)
     more = [
         (a, b, patterns[label])
-        for a, b, label in (labelled_values(text) if patterns else ())
-        if label in patterns and not any(a < y and x < b for x, y, _ in known)
+        for a, b, found in (other_values(text, known) if patterns else ())
+        if (label := next((c for c in found if c in patterns), None))
     ]
     return known, sorted(known + more, key=lambda x: (x[0], KINDS.index(x[2]))) if more else known
 
