@@ -7,6 +7,7 @@ from datetime import date
 
 from tests.golden import golden_frames, golden_rows
 from wardhouse.plans import reports as R
+from wardhouse.plans.analytics import care_unit_at_infusion
 from wardhouse.plans.model import StarModel
 from wardhouse.sources.layers import Layer
 from wardhouse.sources.schemas import SOURCE_DDL
@@ -85,3 +86,21 @@ def test_a_changed_group_rewrites_one_folder(spark):
     assert run().publication_id == second.publication_id  # nothing new, nothing written
     S.merge_groups(rows.where("subject_id = 7"), f"{work}/out", ["subject_id", "result_name"])  # a batch repeated after a stop
     assert S.current_result(spark, f"{work}/out").count() == 41
+
+
+def test_streamed_care_units_do_not_depend_on_arrival(spark):
+    frames, rows = golden_frames(spark), golden_rows()
+    products = StarModel(frames).dim_blood_product
+    batch = care_unit_at_infusion(frames["inputevents"], products, frames["transfers"])
+    want = sorted(map(tuple, batch.collect()), key=str)
+    assert any(r[-1] for r in want)
+    for order in (("inputevents", "transfers"), ("transfers", "inputevents")):
+        work = tempfile.mkdtemp(prefix="wardhouse-stream-")
+        for t in order:
+            _arrive(spark, f"{work}/{t}", t, [])
+        for t in order:
+            half = len(rows[t]) // 2
+            for part in (rows[t][half:], rows[t][:half]):
+                _arrive(spark, f"{work}/{t}", t, part)
+                found = S.care_unit_at_infusion(spark, f"{work}/inputevents", f"{work}/transfers", products, f"{work}/out", f"{work}/ck")
+        assert sorted(map(tuple, found.collect()), key=str) == want

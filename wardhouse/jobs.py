@@ -20,6 +20,7 @@ from wardhouse.plans import checks as C
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import reports as R
 from wardhouse.plans import warehouse as W
+from wardhouse.plans import courses, forecast
 from wardhouse.plans.lineage import reconcile_sources
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
 from wardhouse.plans.sql_access import data_dictionary
@@ -393,6 +394,19 @@ def admission_research_table(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def linked_infusion_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courses of treatment: infusion orders joined by their links."""
+    m = model(spark, source_dir)
+    return courses.linked_infusion_orders(m.src["inputevents"], m.dim_blood_product)
+
+
+def transfusion_need_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each of the newest admissions was to need blood, by what was known at admission."""
+    m = model(spark, source_dir)
+    tables = (m.src[t] for t in ("patients", "admissions", "transfers", "inputevents"))
+    return forecast.transfusion_need_forecast(*tables, m.dim_blood_product, scratch_location(spark, "forecast"))
+
+
 def transfusion_matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transfused intensive-care admission with a similar one without transfusion."""
     m = model(spark, source_dir)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,12 +62,13 @@ def _append(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return _run(stream.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
 
 
-def merge_groups(batch: DataFrame, out_root: str, keys: Sequence[str], slices: int = RESULT_SLICES) -> None:
+def merge_groups(batch: DataFrame, out_root: str, keys: Sequence[str], slices: int = RESULT_SLICES, best: Column | None = None) -> None:
     """Replace or add the groups of ``batch`` in the stored result, writing only the slices they fall into.
 
     ``keys`` identify a group; the first decides its slice. Merging the same
     batch again changes nothing, so a batch repeated after a stop does no harm.
     The groups of the newest batch are published too, for those who follow it.
+    The row of the newest batch wins, or with ``best`` the row for which it is largest.
     """
     spark = batch.sparkSession
     layer = Layer(spark, out_root)
@@ -80,7 +81,7 @@ def merge_groups(batch: DataFrame, out_root: str, keys: Sequence[str], slices: i
         if not changed:
             return
         both = last.read(spark, RESULT, only=changed).withColumn("__new", F.lit(0)).unionByName(groups.withColumn("__new", F.lit(1)))
-        newest = both.groupBy(*keys).agg(F.max_by(F.struct(*groups.columns), "__new").alias("__row"))
+        newest = both.groupBy(*keys).agg(F.max_by(F.struct(*groups.columns), "__new" if best is None else best).alias("__row"))
         rows = newest.select("__row.*")
     pending.write_slices([RESULT], rows, keys[0], slices, unchanged=last, changed=changed)
     pending.commit()
@@ -223,6 +224,41 @@ def hourly_blood_volume(
     return current_result(spark, out_root)
 
 
+def care_unit_at_infusion(
+    spark: SparkSession, infusions: str, transfers: str, blood_products: DataFrame, out_root: str, checkpoint: str
+) -> DataFrame:
+    """The care unit of each blood-product event while infusions and transfers both arrive.
+
+    Blood-product events land as they arrive. Their start times meet the
+    admission's earlier movements in a join that keeps both streams in its
+    state, since either side may come first by any time. Of the movements found
+    for a start time the latest one is stored, ties to the smallest
+    transfer_id, so the result does not depend on the order of arrival. Both
+    folders must exist; one without files is a side that is yet to arrive.
+    """
+    items = broadcast_if_small(blood_products.select("itemid"))
+
+    def events() -> DataFrame:
+        found = read_arrivals(spark, infusions, "inputevents").join(items, "itemid", "left_semi")
+        return found.select("orderid", "hadm_id", "starttime")
+
+    landed = f"{out_root}/events"
+    _append(events(), landed, f"{checkpoint}/events")
+    moves = read_arrivals(spark, transfers, "transfers").where(F.col("eventtype").isin("admit", "transfer"))
+    moves = moves.select(F.col("hadm_id").alias("moved"), "intime", "transfer_id", "careunit")
+    pairs = events().join(moves, F.expr("hadm_id = moved AND intime <= starttime"))
+    latest = F.struct(F.col("intime"), -F.col("transfer_id"))
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        found = batch.groupBy("hadm_id", "starttime").agg(F.max_by(F.struct("intime", "transfer_id", "careunit"), latest).alias("at"))
+        merge_groups(found.select("hadm_id", "starttime", "at.*"), f"{out_root}/units", ["hadm_id", "starttime"], best=latest)
+
+    _run(pairs.writeStream.outputMode("append").foreachBatch(merge), f"{checkpoint}/units")
+    stored = spark.read.schema("orderid bigint, hadm_id bigint, starttime timestamp_ntz").parquet(landed)
+    units = current_result(spark, f"{out_root}/units").drop("intime")
+    return stored.join(units, ["hadm_id", "starttime"], "left").select("orderid", "hadm_id", "starttime", "transfer_id", "careunit")
+
+
 def latest_measurements(spark: SparkSession, arrivals: str, out_root: str, checkpoint: str) -> DataFrame:
     """Each patient's latest value per measurement name as results arrive.
 
