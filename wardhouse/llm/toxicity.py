@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.storage import stored
+from wardhouse.sources.layers import stored
 
 SAMPLE_ROWS = 12_288
 MAX_TERMS = 512
@@ -72,6 +72,11 @@ class FactorizationMachine:
         z = self.bias + self.weights[present].sum() + ((v.sum(0) ** 2).sum() - (v**2).sum()) / 2
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
+    def loss(self, x: np.ndarray, y: np.ndarray) -> float:
+        """Mean logistic loss over rows ``x`` (documents x terms, 0 or 1)."""
+        scores = np.clip([self.score(np.flatnonzero(row)) for row in x], 1e-9, 1 - 1e-9)
+        return float(-np.mean(np.where(y == 1, np.log(scores), np.log(1 - scores))))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS, max_terms: int = MAX_TERMS) -> FactorizationMachine:
     """Fit on at most ``sample_rows`` rows of ``labels`` (doc_id, ``label_col`` 0 or 1), drawn by hash.
@@ -80,7 +85,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
     most from the general rate of toxic documents, and those of pairs that are
     toxic together far more often than either term is, however harmless each is
     alone. Pairs are searched among the ``PAIR_TERMS`` terms that most toxic
-    texts of the sample hold. Other labels and nulls are left out; without
+    texts of the sample hold, and enter only if they lower the loss on a fifth of
+    the sample that is left out for this choice. Other labels and nulls are left out; without
     labels the score is one half everywhere. Null texts count as empty.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label"))
@@ -107,6 +113,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
     x = np.zeros((len(rows), len(chosen)), np.float32)
     for i, present in enumerate(rows):
         x[i, present] = 1
+    plain = np.isin(chosen, alone)
+    if not plain.all():
+        out = np.arange(len(y)) % 5 == 0
+        loss = lambda used: FactorizationMachine.fit(chosen[used], x[~out][:, used], y[~out]).loss(x[out][:, used], y[out])
+        if loss(plain) <= loss(np.ones_like(plain)):
+            chosen, x = alone, x[:, plain]
     return FactorizationMachine.fit(chosen, x, y)
 
 
