@@ -173,6 +173,10 @@ class Layer:
             sliced,
         )
 
+    def folders(self) -> DataFrame:
+        """Every folder (path) that any publication of the layer names."""
+        return self.spark.read.schema(MANIFEST_DDL).json(self.manifest_path).select("path").distinct()
+
     def tables(self, *, traced: bool = False) -> dict[str, DataFrame]:
         """Every table of the newest publication (see :meth:`Publication.read`)."""
         pub = self.latest()
