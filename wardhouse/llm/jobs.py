@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm import alignment, hosts, identifiers, languages, mixing, neardup, pieces, quality, topk, toxicity, vectors
+from wardhouse.llm import alignment, hosts, identifiers, languages, mixing, neardup, pieces, quality, secrets, topk, toxicity, vectors
 from wardhouse.sources.layers import stored
 from wardhouse.operators.keys import surrogate_key
 
@@ -71,6 +71,13 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosts.judge_urls(read(spark, source_dir, "pages"), URL_RULES)
 
 
+def found_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every secret-like value of the documents and whether it is a secret."""
+    docs = read(spark, source_dir, "documents")
+    found = stored(secrets.with_features(secrets.secret_candidates(docs), secrets.common_words(docs)), "candidates")
+    return secrets.judge_secrets(found, secrets.fit_secret_forest(secrets.label_by_evidence(found)))
+
+
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, all spans and a digest of those known by form."""
     docs = read(spark, source_dir, "documents")

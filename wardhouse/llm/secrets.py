@@ -1,4 +1,8 @@
-"""Secrets in texts: candidates by form, false positives removed by a random forest."""
+"""Secrets in texts: candidates by form, false positives removed by a random forest.
+
+The forest learns from findings that a person has judged or, where there are
+none, from those that tell by themselves what they are (:func:`label_by_evidence`).
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,8 @@ _FORM = r"[A-Za-z0-9+/_=.-]{16,}+"
 # Names that people give to secrets, and to harmless values that look like them.
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "credentials")
 HARMLESS_NAMES = ("sha", "sha1", "sha256", "md5", "hash", "commit", "checksum", "digest", "uuid", "id", "revision", "etag")
+# How the keys of common services begin.
+KEY_PREFIXES = r"^(AKIA|ASIA|AIza|ghp_|gho_|github_pat_|glpat-|xox[abps]-|sk_live_|sk-|npm_|eyJ)"
 FEATURES = ("length", "transitions", "digits", "dictionary", "path", "assigned", "secret_name", "harmless_name", "before", "after")
 
 
@@ -77,6 +83,27 @@ def with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame
     })
 
 
+def label_by_evidence(candidates: DataFrame, *, most: int = 10_000) -> DataFrame:
+    """Candidates that tell by themselves whether they are secrets, with ``is_secret`` 1 or 0.
+
+    Secrets begin like the keys of a common service, follow the word Bearer, or
+    are quoted, mixed of letters and digits, and without a pattern. Numbers,
+    mail addresses, web addresses, identifiers in groups (UUIDs) and file names
+    are none. None of this evidence is a feature of the forest, which so learns
+    what both kinds look like elsewhere. All unclear candidates are left out.
+    At most ``most`` of each kind are drawn, by hash.
+    """
+    value, after_quote = F.col("candidate"), F.col("lead").rlike("[\"'`]$")
+    # Sixteen or more random characters hold at least eight different ones, nearly always.
+    random = (F.size(F.array_distinct(F.split(value, ""))) >= 8) & value.rlike("^[A-Za-z0-9+/_=-]+$") & value.rlike("[A-Za-z]")
+    grouped = value.rlike("^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
+    harmless = value.rlike(r"^[0-9+/_=.-]+$") | grouped | value.rlike(r"\.[a-z]{2,5}$") | F.col("lead").rlike("@$|://$")
+    secret = value.rlike(KEY_PREFIXES) | F.lower("last").eqNullSafe("bearer") | (after_quote & random & (F.col("harmless_name") == 0))
+    told = stored(candidates.withColumn("is_secret", F.when(harmless, 0).when(secret, 1)).where("is_secret is not null"), "evidence")
+    drawn = [told.where(F.col("is_secret") == kind).orderBy(F.xxhash64("candidate", "position"), "candidate", "position").limit(most) for kind in (0, 1)]
+    return drawn[0].unionByName(drawn[1])
+
+
 def fit_secret_forest(findings: DataFrame, *, label_col: str = "is_secret", trees: int = 20, depth: int = 6) -> PipelineModel | None:
     """A forest trained on candidates with features and a label of 0 or 1.
 

@@ -8,10 +8,15 @@ wanted cosine allows. Of two lists only the first searches the other, and a link
 counts at both ends. Inside a list, table lookups give the distance to each
 coded vector; it is compared exactly if that distance, less the error of the
 code, is small enough. No link is lost to the quantisation.
+
+Most links need far fewer lists than the inequality allows. So some vectors are
+first compared with all others, and the lists are searched only as far as the
+links of nearly all of them need.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +30,9 @@ from wardhouse.sources.layers import stored
 SAMPLE_ROWS = 16_384
 CELL_ROWS = 2048
 SUBSPACES, CODES = 8, 64
+PROBE_ROWS, LEAST_LINKED = 2048, 100
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -52,14 +60,14 @@ class ProductIndex:
             decoded[:, p] = w[codes[:, k]]
         return at, codes, np.sqrt(((rest - decoded) ** 2).sum(1))
 
-    def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists can hold a vector within ``reach`` of each row (rows x lists)."""
+    def borders(self, x: np.ndarray) -> np.ndarray:
+        """Least distance of each row to any vector that each list can hold (rows x lists)."""
         far = _distances(x, self.centres)
         own = far.argmin(1)
         between = np.sqrt(_distances(self.centres, self.centres))[own]
         border = (far - far[np.arange(len(x)), own][:, None]) / (2 * np.maximum(between, 1e-12))
         border[np.arange(len(x)), own] = 0
-        return border <= reach + 1e-9
+        return border
 
     def lookup(self, x: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Distances of each row of ``x`` to the decoded vectors of list ``at``."""
@@ -87,7 +95,8 @@ def _k_means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, sample_rows: int = SAMPLE_ROWS
+    vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
+    sample_rows: int = SAMPLE_ROWS, recall: float = 0.999,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine`` and group them by their links.
 
@@ -98,6 +107,10 @@ def near_duplicate_vectors(
     link. Ids are unique integers; rows without one are left out. Other columns
     are ignored, and an empty table gives no rows.
 
+    About ``recall`` of the vectors find all their links, as measured on 2048
+    vectors that are compared with all others. With 1, or if fewer than 100 of
+    these have links, every list that can hold a link is searched. A link found
+    counts at both ends.
     The index is fitted on at most ``sample_rows`` distinct vectors of each
     length; every vector is indexed and searched. Equal vectors are searched
     once and counted as often as they occur.
@@ -110,7 +123,7 @@ def near_duplicate_vectors(
     )
     found = None
     for width, count in sorted((r[0], r[1]) for r in distinct.groupBy(F.size("vector")).count().collect()):
-        part = _linked(distinct.where(F.size("vector") == width), width, count, cosine, sample_rows)
+        part = _linked(distinct.where(F.size("vector") == width), width, count, cosine, sample_rows, recall)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
@@ -130,17 +143,50 @@ def near_duplicate_vectors(
     )
 
 
-def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_rows: int) -> DataFrame:
+def _needed_reach(distinct: DataFrame, index: ProductIndex, sample: np.ndarray, cosine: float, recall: float) -> float:
+    """How far the borders of searched lists must lie for ``recall`` of the vectors of ``sample`` to keep all links."""
+    reach = float(np.sqrt(2 - 2 * cosine))
+    if recall >= 1:
+        return reach
+    borders = index.borders(sample)
+    lists = borders.argmin(1)
+
+    def furthest(batches):
+        for batch in batches:
+            x = _unit(batch.column("vector"))
+            own = index.borders(x)
+            at = own.argmin(1)
+            similar = x @ sample.T
+            rows, columns = np.nonzero((similar >= cosine) & (similar < 1 - 1e-12))
+            # The one in the earlier list searches the list of the other.
+            border = np.where(at[rows] <= lists[columns], own[rows, lists[columns]], borders[columns, at[rows]])
+            needed = np.full(len(sample), -1.0)
+            np.maximum.at(needed, columns, border)
+            linked = np.flatnonzero(needed >= 0)
+            yield pa.RecordBatch.from_arrays([pa.array(linked, pa.int32()), pa.array(needed[linked])], ["vector", "border"])
+
+    found = distinct.mapInArrow(furthest, "vector int, border double").groupBy("vector").agg(F.max("border").alias("border"))
+    needed = np.sort([r["border"] for r in found.collect()])
+    if len(needed) < LEAST_LINKED:
+        return reach
+    searched = min(reach, float(needed[int(np.ceil(recall * len(needed))) - 1]))
+    log.info("lists are searched to %.3f of the full distance; %d vectors with links were measured", searched / reach, len(needed))
+    return searched
+
+
+def _linked(distinct: DataFrame, width: int, count: int, cosine: float, sample_rows: int, recall: float) -> DataFrame:
     """(node, links, root): links found for a node in one cell, and one link that spans them."""
     reach = float(np.sqrt(2 - 2 * cosine))
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(sample_rows).select("vector").toArrow()
-    index = ProductIndex.fit(_unit(sample.column("vector").combine_chunks()), int(np.clip(count**0.5 / 2, 1, 1024)))
+    units = _unit(sample.column("vector").combine_chunks())
+    index = ProductIndex.fit(units, int(np.clip(count**0.5 / 2, 1, 1024)))
+    searched = _needed_reach(distinct, index, units[:PROBE_ROWS], cosine, recall)
 
     def place(batches):
         for batch in batches:
             x = _unit(batch.column("vector"))
             at, codes, error = index.encode(x)
-            near = index.probes(x, reach) & (np.arange(len(index.centres)) >= at[:, None])
+            near = (index.borders(x) <= searched + 1e-9) & (np.arange(len(index.centres)) >= at[:, None])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("node"), batch.column("copies"), pa.array([r.tobytes() for r in x], pa.binary()), pa.array(at, pa.int32()),
