@@ -20,6 +20,9 @@ from wardhouse.sources.layers import stored
 
 BLOCK_ROWS = 2048
 PIVOTS = 32
+# Candidate blocks that meet in one lane once there are enough lanes for all tasks.
+LANE_BLOCKS = 16
+MIN_LANES = 32
 _BLOCK = "size int, width int, ids binary, vectors binary, to_pivots binary"
 
 
@@ -41,7 +44,9 @@ def top_inner_products(
     length. Scores must fit 64 bits. An empty table gives no rows.
 
     Queries and candidates are packed into blocks, and each pair of blocks is
-    one row of work, so neither side is ever gathered in one place.
+    one row of work. Candidate blocks are dealt to lanes, and each lane gets
+    its own copy of the query blocks through a shuffle, so neither side is ever
+    gathered in one place.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"), is_query.alias("is_query")
@@ -50,12 +55,13 @@ def top_inner_products(
     pack = _packer(pivots)
     candidates = stored(rows.select("id", "vector").mapInArrow(pack, _BLOCK), "candidates")
     queries = stored(rows.where("is_query").select("id", "vector").mapInArrow(pack, _BLOCK), "queries")
-    lanes = max(1, candidates.count())
-    work = candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes))).join(
-        queries.select("width", *[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors", "to_pivots")])
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))),
-        ["width", "lane"],
+    blocks = candidates.count()
+    lanes = max(1, min(blocks, max(MIN_LANES, blocks // LANE_BLOCKS)))
+    spread = queries.select("width", *[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors", "to_pivots")]).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))
     )
+    # The stored queries look small enough to broadcast, but their copies for all lanes are not.
+    work = spread.join(candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes))).hint("merge"), ["width", "lane"])
     found = work.drop("lane").mapInArrow(_searcher(k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
