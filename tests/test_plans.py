@@ -53,6 +53,13 @@ def test_instants_scan_each_table_once(spark, source_dir):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 5
 
 
+def test_lookups_group_probes_together_with_history(spark, source_dir):
+    plan = jobs.latest_measurement_per_name(spark, source_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    names = [line.lstrip(" :+-") for line in plan if not line.lstrip(" :+-").startswith(("Project", "Sort "))]
+    above = [parent for parent, name in zip(names, names[1:]) if name == "Union"]
+    assert above and all("Aggregate" in name for name in above)
+
+
 def test_report_pushes_concept_filter_into_the_fact_scan(spark, source_dir):
     roots = W.LoadRoots(tempfile.mkdtemp(prefix="wardhouse-plans-"))
     W.build_staging(load_sources(spark, source_dir), roots.staging, DEFAULT_RUN_TS)
