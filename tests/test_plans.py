@@ -60,6 +60,11 @@ def test_lookups_group_probes_together_with_history(spark, source_dir):
     assert above and all("Aggregate" in name for name in above)
 
 
+@pytest.mark.parametrize("name", ["source_profile"])
+def test_distinct_counts_do_not_copy_whole_rows(spark, source_dir, name):
+    assert "Expand" not in plan_of(getattr(jobs, name)(spark, source_dir))
+
+
 def test_report_pushes_concept_filter_into_the_fact_scan(spark, source_dir):
     roots = W.LoadRoots(tempfile.mkdtemp(prefix="wardhouse-plans-"))
     W.build_staging(load_sources(spark, source_dir), roots.staging, DEFAULT_RUN_TS)

@@ -44,28 +44,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def source_profile(sources: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every raw column.
 
-    One aggregate per table; Spark plans the distinct counts of all columns
-    together (one expanded shuffle per table, combined map-side).
+    Each column is read and grouped by itself, so a task holds single values
+    and never a row as wide as the table for each of them.
     """
     frames = []
     for table, df in sources.items():
-        cols = df.columns
-        agg = df.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(cols)],
-        )
-        stacked = ", ".join(f"'{c}', n_{i}, d_{i}" for i, c in enumerate(cols))
-        frames.append(
-            agg.selectExpr(
-                f"'{table}' AS table_name",
-                "__rows AS rows",
-                f"stack({len(cols)}, {stacked}) AS (column_name, null_rows, distinct_values)",
-            ).select(
-                "table_name", "column_name", F.col("rows").cast("bigint"),
-                F.col("null_rows").cast("bigint"), F.col("distinct_values").cast("bigint"),
+        for c in df.columns:
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            frames.append(
+                values.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                    F.count("value").alias("distinct_values"),
+                ).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows", "null_rows", "distinct_values")
             )
-        )
     return _union(frames)
 
 
