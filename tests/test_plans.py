@@ -60,7 +60,7 @@ def test_lookups_group_probes_together_with_history(spark, source_dir):
     assert above and all("Aggregate" in name for name in above)
 
 
-@pytest.mark.parametrize("name", ["source_profile"])
+@pytest.mark.parametrize("name", ["source_profile", "linked_infusion_orders"])
 def test_distinct_counts_do_not_copy_whole_rows(spark, source_dir, name):
     assert "Expand" not in plan_of(getattr(jobs, name)(spark, source_dir))
 

@@ -27,11 +27,24 @@ def linked_infusion_orders(inputevents: DataFrame, blood_products: DataFrame) ->
         .join(links.withColumnsRenamed({"node": "orderid"}), "orderid", "left")
         .withColumn("component", F.coalesce("component", "orderid"))
     )
-    return rows.groupBy("component").agg(
-        F.min("orderid").alias("course_id"),
-        F.count_distinct("orderid").alias("orders"),
-        F.count_distinct(F.when(F.col("transfusion"), F.col("orderid"))).alias("transfusion_orders"),
-        F.count_distinct("hadm_id").alias("admissions"),
+    # Orders and admissions are made distinct as single values, not as copies of whole rows.
+    counted = F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("orderid").alias("value"), "transfusion", "starttime", "endtime"),
+        F.struct(
+            F.lit(False).alias("is_order"), F.col("hadm_id").alias("value"),
+            *[F.lit(None).alias(c) for c in ("transfusion", "starttime", "endtime")],
+        ),
+    )
+    values = (
+        rows.select("component", F.inline(counted)).where(F.col("value").isNotNull())
+        .groupBy("component", "is_order", "value")
+        .agg(F.bool_or("transfusion").alias("transfusion"), F.min("starttime").alias("starttime"), F.max("endtime").alias("endtime"))
+    )
+    return values.groupBy("component").agg(
+        F.min(F.when(F.col("is_order"), F.col("value"))).alias("course_id"),
+        F.count_if("is_order").alias("orders"),
+        F.count_if(F.col("is_order") & F.col("transfusion")).alias("transfusion_orders"),
+        F.count_if(~F.col("is_order")).alias("admissions"),
         F.min("starttime").alias("start_time"),
         F.max("endtime").alias("end_time"),
     ).drop("component")
