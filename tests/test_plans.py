@@ -100,3 +100,4 @@ def test_clean_fact_is_checked_without_a_join(spark, source_dir):
     staging = Layer(spark, roots.staging).tables()
     plan = plan_of(C.flag_foreign_keys(staging["observation_fact"], staging))
     assert "Join" not in plan and scans(plan, "observation_fact") == 1
+    assert "Join" not in plan_of(C.flag_primary_key(staging["date_dimension"], ("date_id",)))
