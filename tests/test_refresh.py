@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tests.golden import golden_frames
 from tests.test_lifecycle import fresh
+from wardhouse.operators.conform import conform
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.model import DEFAULT_RUN_TS, StarModel
 from wardhouse.plans.refresh import change_summary, publication_changes, refresh_warehouse, refreshed_tables
 from wardhouse.plans.sketches import patients_per_concept, update_patient_sketches
 from wardhouse.sources.layers import Layer
-from wardhouse.sources.schemas import SOURCE_DDL, STAGING_TABLES
+from wardhouse.sources.schemas import DIMENSION_TABLES, FACT_DDL, SOURCE_DDL, STAGING_DDL, STAGING_TABLES
 
 BATCH_ADMISSIONS = (11, 20)
 OMR_CUTOFF = date(2150, 6, 1)
@@ -91,6 +92,8 @@ def test_refreshed_publication_shares_unchanged_slices(spark):
     frames, batch = with_measurement(spark, frames, (1, date(2150, 12, 1), 1, "Height (Inches)", "66"))
     second = refreshed(frames, batch)
     assert len(first.parts(W.FACT) & second.parts(W.FACT)) == 1
+    # Dates only grow: their stored rows stay where they are.
+    assert first.parts("date_dimension") < second.parts("date_dimension")
 
     # Sketches of a folder that stays are taken over, and small groups are counted exactly.
     counts = {tuple(r) for r in patients_per_concept(update_patient_sketches(spark, second, sketched)).collect()}
@@ -111,3 +114,28 @@ def test_refreshed_publication_shares_unchanged_slices(spark):
     third = refreshed(*with_measurement(spark, frames, (1, date(2150, 12, 1), 2, "100", "1")))
     assert third.row_counts["quarantine_observation_fact"] > second.row_counts["quarantine_observation_fact"]
     assert not second.parts(W.FACT) & third.parts(W.FACT)
+
+
+def test_added_row_with_a_used_key_sets_both_rows_aside(spark):
+    roots, staging = W.LoadRoots(fresh()), Layer(spark, fresh())
+    fact = spark.createDataFrame([(1, 1), (2, 2)], "patient_num bigint, start_date bigint")
+    row = lambda key, day: (key, datetime(2150, 1, day))
+
+    def staged(dates, last=None):
+        pending = staging.begin()
+        for t in set(DIMENSION_TABLES) - {"date_dimension"}:
+            pending.write(t, spark.createDataFrame([], STAGING_DDL[t]))
+        pending.write("date_dimension", spark.createDataFrame(dates, "date_id bigint, full_date timestamp_ntz"))
+        if last:
+            pending.add_to("date_dimension", last)
+        pending.write_slices([W.FACT], conform(fact, FACT_DDL), "patient_num", 4)
+        return pending.commit()
+
+    before = staged([row(1, 1), row(2, 2)])
+    W.publish_with_quarantine(staging.tables(), roots.warehouse, slices=4)
+    for dates, kept in (([row(3, 3)], [1, 2, 3]), ([row(2, 4), row(5, 5)], [1, 3, 5])):
+        after = staged(dates, before)
+        published = W.refresh_publication(spark, roots.warehouse, before, after)
+        assert sorted(r["date_id"] for r in published.read(spark, "date_dimension").collect()) == kept
+        assert published.row_counts["date_dimension"] + published.row_counts["quarantine_date_dimension"] == after.row_counts["date_dimension"]
+        before = after

@@ -62,13 +62,12 @@ def refreshed_dimensions(
     batch: dict[str, DataFrame],
     run_ts: datetime,
 ) -> dict[str, DataFrame]:
-    """The seven staging dimensions after adding ``batch``.
+    """The staging dimensions but the dates after adding ``batch``.
 
     ``previous`` are the stored staging tables; ``sources`` are the complete
     raw tables including the batch; ``batch`` holds only the new rows of
     admissions, transfers, icustays, inputevents, diagnoses_icd and omr.
     """
-    dates = D.extend_dim_date(previous["date_dimension"], D.distinct_instants(batch))
     providers = extend_providers(previous["provider_dimension"], batch["transfers"])
     admissions_dim = previous["admissions_dim"].unionByName(D.dim_admission(batch["admissions"]))
 
@@ -95,7 +94,6 @@ def refreshed_dimensions(
         "admissions_dim": admissions_dim,
         "blood_product_dim": blood,
         "concept_dimension": concepts,
-        "date_dimension": dates,
         "diagnoses_dimension": diagnoses,
         "patients_dimension": patients_dim,
         "provider_dimension": providers,
@@ -180,6 +178,7 @@ def refreshed_tables(
 ) -> dict[str, DataFrame]:
     """All eight staging tables after adding ``batch``, as lazy frames."""
     dims = refreshed_dimensions(previous, sources, batch, run_ts)
+    dims["date_dimension"] = D.extend_dim_date(previous["date_dimension"], D.distinct_instants(batch))
     changes = fact_changes(previous, dims, sources, batch)
     return {**dims, "observation_fact": refreshed_fact(previous, dims, sources, changes, run_ts)}
 
@@ -193,8 +192,9 @@ def refresh_staging(
     """Publish the refreshed staging tables as the next publication of the same layer.
 
     The dimensions are written first and read back, so the fact's key
-    lookups read the stored, extended dimensions. The previous publication
-    stays readable until the new one commits. If it holds the fact in slices,
+    lookups read the stored, extended dimensions. Of the dates only new ones are
+    written; the others stay where they are. The previous publication stays
+    readable until the new one commits. If it holds the fact in slices,
     only slices of patients with changed facts are read and written; the new
     publication names the others where they are.
     """
@@ -202,7 +202,11 @@ def refresh_staging(
     layer = Layer(spark, staging_root)
     last, pending = layer.latest(), layer.begin()
     previous = {t: last.read(spark, t) for t in last.paths}
-    dims = pending.write_all(refreshed_dimensions(previous, sources, batch, run_ts))
+    dims = pending.write_all(
+        refreshed_dimensions(previous, sources, batch, run_ts)
+        | {"date_dimension": D.new_dates(previous["date_dimension"], D.distinct_instants(batch))}
+    )
+    dims["date_dimension"] = pending.add_to("date_dimension", last)
     changes = fact_changes(previous, dims, sources, batch)
     if "observation_fact" not in last.sliced:
         pending.write("observation_fact", refreshed_fact(previous, dims, sources, changes, run_ts), sort_by=["concept_cd"])
@@ -234,14 +238,10 @@ def publication_changes(spark: SparkSession, before: Publication, after: Publica
     pending = Layer(spark, root).begin()
 
     def differing(t: str) -> DataFrame:
-        common = before.parts(t) & after.parts(t)
-        sides = []
-        for pub, removed, added in ((before, 1, 0), (after, 0, 1)):
-            own = {i for i, (path, _) in pub.sliced[t].folders.items() if path not in common} if t in pub.sliced else None
-            rows = pub.read(spark, t, only=own)
-            rows = rows.limit(0) if own is None and common else rows
-            sides.append(rows.drop("update_date").withColumns({"__removed": F.lit(removed), "__added": F.lit(added)}))
-        both = _union(sides)
+        both = _union([
+            pub.read_unshared(spark, t, other).drop("update_date").withColumns({"__removed": F.lit(removed), "__added": F.lit(added)})
+            for pub, other, removed, added in ((before, after, 1, 0), (after, before, 0, 1))
+        ])
         counts = both.groupBy(*[c for c in both.columns if not c.startswith("__")]).agg((F.sum("__added") - F.sum("__removed")).alias("__more"))
         copies = {"removed": F.greatest(-F.col("__more"), F.lit(0)), "added": F.greatest("__more", F.lit(0))}
         return counts.where("__more != 0").withColumns(copies).drop("__more")
