@@ -79,6 +79,10 @@ def scans(plan: str, table: str) -> int:
     return len(re.findall(rf"^Location: \w+ \[\S*/{table}", plan, flags=re.M))
 
 
+def test_dates_are_numbered_from_instants_gathered_once(spark, source_dir):
+    assert scans(plan_of(jobs.dim_date(spark, source_dir)), "inputevents") == 0
+
+
 def test_fact_reads_infusions_at_most_three_times(spark, source_dir):
     assert 1 <= scans(plan_of(jobs.fact_observation(spark, source_dir)), "inputevents") <= 3
 
