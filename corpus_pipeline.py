@@ -19,14 +19,16 @@ from wardhouse.sources.layers import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds more likely bad than good."""
-    return quality.keep_good(docs, quality.fit_quality(quality.document_statistics(docs), read(spark, source_dir, "labels")))
+    # Stored first, so that no task runs two Python workers: idle ones stay and hold memory in all later stages.
+    statistics = stored(quality.document_statistics(docs), "statistics")
+    return quality.keep_good(docs, quality.fit_quality(statistics, read(spark, source_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its runs of five words."""
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    # Any share of the documents may be copies, so the list is never sent to every task.
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    # Any share of the documents may be copies, so the list is never sent to every task. Only it is held in memory, no texts are sorted.
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

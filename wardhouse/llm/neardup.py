@@ -211,8 +211,8 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> Data
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["node", "hashes"])
 
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    # Any share of the texts may have candidates, so the list is never sent to every task.
-    return texts.join(nodes.hint("merge"), "doc_id", "left_semi").mapInArrow(rows, "node long, hashes binary")
+    # Any share of the texts may have candidates, so the list is never sent to every task. Only it is held in memory, no texts are sorted.
+    return texts.join(nodes.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(rows, "node long, hashes binary")
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
