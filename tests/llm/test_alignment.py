@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wardhouse.llm.alignment import TokenAligner, align_documents, tokenizer_files
+from wardhouse.llm.alignment import TokenAligner, _parts, align_distinct, align_documents, tokenizer_files
 
 TEXTS = [
     None, "", " ", "one", "Don't  stop: 12,345 words!\n\n\tnaïve café 日本語 😀", "Don't  stop: 12,345 words!\n\n\tnaïve café 日本語 😀",
@@ -64,3 +66,23 @@ def test_alignment_equals_whole_texts(spark, files):
 
 def test_no_documents(spark, files):
     assert align_documents(spark.createDataFrame([], "doc_id long, text string"), files).count() == 0
+
+
+def test_a_text_stores_each_linked_pair_once(spark, files):
+    # Together the texts are longer than what is worked on at once.
+    docs = spark.createDataFrame([(f"{i} " + "the cat " * 8000,) for i in range(40)], "text string").coalesce(1)
+    pairs = TokenAligner(*files).pairs
+    found = align_distinct(docs, files, pairs).select("n_groups", "links", "times").collect()
+    assert len(found) == 40
+    for n_groups, links, times in found:
+        assert len(set(links)) == len(links) == len(times) < 10
+        assert sum(times) == n_groups > 16_000 and max(links) < len(pairs)
+
+
+def test_batches_are_cut_by_size():
+    batch = pa.RecordBatch.from_pydict({"row": [0, 1, 2, 3, 4, 5]})
+    cut = lambda sizes, most: [p.column("row").to_pylist() for p in _parts(batch.slice(0, len(sizes)), np.array(sizes, np.int32), most)]
+    assert cut([3, 3, 3, 50, 1, 1], 10) == [[0, 1, 2], [3], [4, 5]]
+    assert cut([0, 0, 0, 0, 0, 0], 10) == [[0, 1, 2, 3, 4, 5]]
+    assert cut([20, 20, 20], 10) == [[0], [1], [2]]
+    assert cut([], 10) == []

@@ -14,9 +14,11 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,7 +35,9 @@ _ID_BITS = 32
 _CACHED_WORDS = 200_000
 _LONG_WORD = 1000
 _WORDS = 4096
-_TEXTS = 256
+# Bytes of text, and different linked pairs, that are worked on at once.
+_TEXT_BYTES = 1 << 20
+_PAIRS = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -54,8 +58,11 @@ class TokenAligner:
     different word is cut and aligned once, many words in one call.
     """
 
-    def __init__(self, first: str, second: bytes):
-        """From the text of a tokenizer file, numbered in the order of its merges, and the content of a piece model."""
+    def __init__(self, first: str, second: bytes, pairs: np.ndarray | None = None):
+        """From the text of a tokenizer file, numbered in the order of its merges, and the content of a piece model.
+
+        ``pairs`` of an aligner of the same files saves looking for them again.
+        """
         letters = byte_letters()
         vocabulary = json.loads(first)["model"]["vocab"]
         ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if letters.keys() >= set(t)}
@@ -73,13 +80,31 @@ class TokenAligner:
         # Every id as text, followed by the sign for another of its side, or for the last of its group.
         self.inner = [np.array([f"{i}," for i in range(len(own))], object) for own in self.bytes_of]
         self.last = [np.array([f"{i}{end}" for i in range(len(own))], object) for own, end in zip(self.bytes_of, "|;", strict=True)]
+        self.digits = [np.array([len(t) for t in own]) for own in self.inner]
+        self.pairs = self._possible_pairs() if pairs is None else pairs
         self._forget()
 
+    def _possible_pairs(self) -> np.ndarray:
+        """All pairs of ids that can be linked, sorted, the first id in the upper 32 bits.
+
+        Of two tokens that end together the bytes of one are the end of the
+        other's. So there are at most as many pairs as both vocabularies have
+        bytes (if no two ids have the same), whatever the corpus.
+        """
+        first, second = ids = ({}, {})
+        for own, found in zip(self.bytes_of, ids, strict=True):
+            for i, t in enumerate(own):
+                if t:
+                    found.setdefault(t, []).append(i)
+        pairs = [a << _ID_BITS | b for t, own in first.items() for k in range(len(t)) for b in second.get(t[k:], ()) for a in own]
+        pairs += [a << _ID_BITS | b for t, own in second.items() for k in range(1, len(t)) for a in first.get(t[k:], ()) for b in own]
+        return np.sort(np.array(pairs, np.int64))
+
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.groups: list[str | None] = []
         self.counts = np.zeros((0, 3), np.int64)
-        self.links = np.empty(0, np.int64)
+        self.links = np.empty(0, np.int32)
 
     def _learn(self, words: list[str]) -> None:
         """Cut and align words that have not been met."""
@@ -95,7 +120,7 @@ class TokenAligner:
                 parts += [part[: len(part) // 2], part[len(part) // 2 :]]
                 continue
             self.places.update(zip(part, range(len(self.groups), len(self.groups) + len(part)), strict=True))
-            groups, counts, links = aligned or ([None], np.zeros((1, 3), np.int64), np.empty(0, np.int64))
+            groups, counts, links = aligned or ([None], np.zeros((1, 3), np.int64), np.empty(0, np.int32))
             self.groups += groups
             found.append((counts, links))
         self.counts = np.concatenate([self.counts, *(c for c, _ in found)])
@@ -105,14 +130,16 @@ class TokenAligner:
     def _align(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray] | None:
         """Groups, counts and links of words that follow each other, or None if their text is not given back."""
         text = " ".join(words)
-        ids = [np.array(self.first(f" {text}"), np.int64), np.array(self.second(text), np.int64)]
-        if any(b"".join(map(own.__getitem__, i.tolist())) != f" {text}".encode() for own, i in zip(self.bytes_of, ids, strict=True)):
+        whole = f" {text}".encode()
+        found = self.first(f" {text}"), self.second(text)
+        if any(b"".join(map(own.__getitem__, i)) != whole for own, i in zip(self.bytes_of, found, strict=True)):
             return None
+        ids = [np.array(i, np.int64) for i in found]
         ends = [np.cumsum(own[i]) for own, i in zip(self.lengths, ids, strict=True)]
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words)).to_numpy() + 1, dtype=np.int64)
         common = np.intersect1d(*ends, assume_unique=True)
         ends_group = [np.searchsorted(e, common) for e in ends]
-        links = ids[0][ends_group[0]] << _ID_BITS | ids[1][ends_group[1]]
+        links = np.searchsorted(self.pairs, ids[0][ends_group[0]] << _ID_BITS | ids[1][ends_group[1]]).astype(np.int32)
         counts = np.column_stack([np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (*ends, common)])
         # The ids of a group's first side stand before those of its second side.
         names = np.empty(sum(map(len, ids)), object)
@@ -122,32 +149,40 @@ class TokenAligner:
             own = self.inner[side][ids[side]]
             own[ends_group[side]] = self.last[side][ids[side][ends_group[side]]]
             names[np.arange(len(own)) + before] = own
-        last = np.cumsum(counts[:, :2].sum(1))
-        return ["".join(names[a:b])[:-1] for a, b in zip(np.append(0, last).tolist(), last.tolist(), strict=False)], counts, links
+        last = [np.append(0, np.cumsum(own[i]))[np.cumsum(n)] for own, i, n in zip(self.digits, ids, counts.T, strict=False)]
+        ends_name, joined = sum(last).tolist(), "".join(names.tolist())
+        return [joined[a : b - 1] for a, b in zip([0, *ends_name], ends_name, strict=False)], counts, links
 
-    def align_texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
-        """For each text (number of first tokens, second tokens and groups), the groups as text, and the linked id pairs.
+    def align_texts(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Align texts, none of them empty.
 
-        All are empty if one of the tokenizers does not give back the text.
+        For each text (number of first tokens, second tokens and groups) and the
+        groups as text; then, text after text, the different linked pairs as
+        places in ``pairs``, with where each text's begin and how often each is linked.
+        A text that one of the tokenizers does not give back has none of these.
         """
         if len(self.places) > _CACHED_WORDS:
             self._forget()
-        split = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.places]
+        split = [_BETWEEN_WORDS.split(t) for t in texts]
+        words = list(chain.from_iterable(split))
+        new = [w for w in dict.fromkeys(words) if w not in self.places]
         if new:
             self._learn(new)
-        for words in split:
-            at = [self.places[w] for w in words]
-            groups = [self.groups[i] for i in at]
-            if not groups or None in groups:
-                yield np.zeros(3, np.int64), "", np.empty(0, np.int64)
-                continue
-            sizes = self.counts[at, 2]
-            ends = np.cumsum(sizes)
-            links = self.links[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
-            yield self.counts[at].sum(0), ";".join(groups), links
+        places = list(map(self.places.__getitem__, words))
+        at, n_words = np.array(places), np.array([len(w) for w in split])
+        ends = np.cumsum(n_words)
+        counts = np.add.reduceat(self.counts[at], ends - n_words)
+        groups = [list(map(self.groups.__getitem__, places[a:b])) for a, b in zip((ends - n_words).tolist(), ends.tolist(), strict=True)]
+        lost = np.array([None in own for own in groups])
+        counts[lost] = 0
+        sizes = np.where(np.repeat(lost, n_words), 0, self.counts[at, 2])
+        link_ends = np.cumsum(sizes)
+        links = self.links[np.repeat(self.starts[at] - link_ends + sizes, sizes) + np.arange(link_ends[-1])]
+        found, times = np.unique(np.repeat(np.arange(len(texts)), counts[:, 2]) * len(self.pairs) + links, return_counts=True)
+        begins = np.searchsorted(found, np.arange(len(texts) + 1) * len(self.pairs))
         if any(len(w) > _LONG_WORD for w in new):  # long words hardly come again and take much room
             self._forget()
+        return counts, ["" if none else ";".join(own) for none, own in zip(lost, groups, strict=True)], found % len(self.pairs), begins, times
 
 
 def tokenizer_files(folder: str | None = None) -> tuple[str, bytes]:
@@ -157,26 +192,39 @@ def tokenizer_files(folder: str | None = None) -> tuple[str, bytes]:
         return first.read(), second.read()
 
 
-def align_distinct(docs: DataFrame, files: tuple[str, bytes], *, text_col: str = "text", groups: Column | None = None) -> DataFrame:
+def _parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, ``most`` of their sizes at a time and at most one row more."""
+    ends = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most, append=-1)) + 1).tolist()
+    for a, b in zip([0, *ends], ends, strict=False):
+        yield batch.slice(a, b - a)
+
+
+def align_distinct(
+    docs: DataFrame, files: tuple[str, bytes], pairs: np.ndarray, *, text_col: str = "text", groups: Column | None = None
+) -> DataFrame:
     """One row for each distinct text that is neither null nor empty, stored.
 
     text_key (a digest of the text), copies, n_first, n_second and n_groups,
-    groups (ids as ``a1,a2|b1;a3|b2,b3``, or an expression over them) and links
-    (an array with the ids of each linked pair, the first in the upper 32 bits).
+    groups (ids as ``a1,a2|b1;a3|b2,b3``, or an expression over them), links
+    (an array with the place in ``pairs`` of each different linked pair) and
+    times (how often the text has each of them).
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(*files)
+        aligner = TokenAligner(*files, pairs)
         for batch in batches:
-            for part in (batch.slice(i, _TEXTS) for i in range(0, batch.num_rows, _TEXTS)):
-                counts, groups, links = zip(*aligner.align_texts(part.column("text").to_pylist()), strict=True)
-                columns = [*(pa.array(c) for c in np.array(counts).T), pa.array(groups, pa.string()), pa.array(links, pa.list_(pa.int64()))]
+            for part in _parts(batch, pc.binary_length(batch.column("text")).to_numpy(), _TEXT_BYTES):
+                counts, groups, links, begins, times = aligner.align_texts(part.column("text").to_pylist())
+                lists = [pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(x, pa.int32())) for x in (links, times)]
+                columns = [*(pa.array(c) for c in counts.T), pa.array(groups, pa.string()), *lists]
                 yield pa.RecordBatch.from_arrays([part.column("text_key"), part.column("copies"), *columns], names)
 
-    names = ["text_key", "copies", "n_first", "n_second", "n_groups", "groups", "links"]
+    names = ["text_key", "copies", "n_first", "n_second", "n_groups", "groups", "links", "times"]
     texts = docs.select(F.col(text_col).alias("text")).where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
     keyed = texts.select(text_key("text"), "copies", "text")
-    found = keyed.mapInArrow(rows, "text_key binary, copies long, n_first long, n_second long, n_groups long, groups string, links array<long>")
+    found = keyed.mapInArrow(
+        rows, "text_key binary, copies long, n_first long, n_second long, n_groups long, groups string, links array<int>, times array<int>"
+    )
     return stored(found if groups is None else found.withColumn("groups", groups), "aligned")
 
 
@@ -185,26 +233,28 @@ def text_key(text_col: str) -> Column:
     return F.unhex(F.sha2(F.col(text_col), 256)).alias("text_key")
 
 
-def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All linked id pairs, sorted, and how often each is linked in the whole corpus.
+def _linked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time, with how many different pairs each has, all these pairs and how often each is linked."""
+    for part in _parts(batch, pc.list_value_length(batch.column("links")).to_numpy(), _PAIRS):
+        links, times = part.column("links"), part.column("times")
+        yield part, np.diff(links.offsets.to_numpy()), links.flatten().to_numpy(), times.flatten().to_numpy()
 
-    Of two tokens that end together the bytes of one are the end of the
-    other's. So a token has at most as many partners as it has bytes (or as
-    have it as their end), and the table cannot outgrow the total length of
-    both vocabularies, whatever the corpus.
-    """
+
+def link_counts(aligned: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` possible pairs is linked in the whole corpus."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            links = batch.column("links")
-            weights = np.repeat(batch.column("copies").to_numpy(), np.diff(links.offsets.to_numpy()))
-            pairs, at = np.unique(links.flatten().to_numpy(), return_inverse=True)
-            total = np.zeros(len(pairs), np.int64)
-            np.add.at(total, at, weights)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total)], ["pair", "n"])
+            for part, sizes, links, times in _linked(batch):
+                np.add.at(total, links, times * np.repeat(part.column("copies").to_numpy(), sizes))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["pair", "n"])
 
-    counted = aligned.select("links", "copies").mapInArrow(sums, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
-    return counted["pair"].to_numpy(), counted["n"].to_numpy()
+    counted = aligned.select("links", "times", "copies").mapInArrow(sums, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return counts
 
 
 def align_documents(
@@ -220,23 +270,23 @@ def align_documents(
     take several times the room of their text; an expression over the column
     ``groups`` that yields a shorter text can stand in for them.
     """
-    aligned = align_distinct(docs, files, text_col=text_col, groups=groups)
-    pairs, counts = link_counts(aligned)
-    second, at = np.unique(pairs & (2**_ID_BITS - 1), return_inverse=True)
-    highest = np.zeros(len(second), np.int64)
-    np.maximum.at(highest, at, counts)
-    best = counts == highest[at]
+    pairs = TokenAligner(*files).pairs
+    aligned = align_distinct(docs, files, pairs, text_col=text_col, groups=groups)
+    counts = link_counts(aligned, len(pairs))
+    second = pairs & (2**_ID_BITS - 1)
+    highest = np.zeros(second.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, second, counts)
+    best = counts == highest[second]
 
     def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = batch.column("links")
-            ends = links.offsets.to_numpy() - links.offsets[0].as_py()
-            at = np.searchsorted(pairs, links.flatten().to_numpy())
-            share = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[ends]))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns("links").columns, share(best), share(counts)], names)
+            for part, sizes, links, times in _linked(batch):
+                ends = np.append(0, np.cumsum(sizes))
+                share = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values[links] * times, dtype=np.int64))[ends]))
+                yield pa.RecordBatch.from_arrays([*part.drop_columns(["links", "times"]).columns, share(best), share(counts)], names)
 
     names = ["text_key", "n_first", "n_second", "n_groups", "groups", "n_best", "count_sum"]
-    scored = aligned.select(*names[:5], "links").mapInArrow(
+    scored = aligned.select(*names[:5], "links", "times").mapInArrow(
         measures, "text_key binary, n_first long, n_second long, n_groups long, groups string, n_best long, count_sum long"
     )
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.when(F.col(text_col) != "", text_key(text_col)).alias("text_key"))
